@@ -317,7 +317,10 @@ def stage_lines(src: Sources, start, end, online=None, end_inclusive: bool = Tru
     lines = src.lines.select(
         "sales_order_detail_id", "sales_order_id", "product_id", "order_qty", "unit_price", "unit_price_discount"
     ).join(orders, "sales_order_id", "left_semi")
-    return with_line_amounts(lines, "line_amount_full", "disc_rate_capped", "line_amount_net")
+    return with_line_amounts(lines, "line_amount_full", "disc_rate_capped", "line_amount_net").select(
+        "sales_order_detail_id", "sales_order_id", "product_id", "order_qty", "unit_price", "unit_price_discount",
+        "line_amount_full", "disc_rate_capped", "line_amount_net",
+    )
 
 
 def stage_orders(src: Sources, start, end, online=None, lines: DataFrame | None = None,

@@ -2,7 +2,7 @@
 
 These are the standard runs of every report, load and check, with their
 parameters fixed so that results are repeatable: reports are taken as of
-Black Friday 2024 at noon, loads are stamped with a fixed load time, and the
+the Saturday after Black Friday 2025 at noon, loads are stamped with a fixed load time, and the
 windowed load uses the February 2025 online window. Jobs that write take a
 fresh run folder under the session's shared checkpoint folder.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martlet.operators import blocks, exceptions, facts, quality, reports
 from martlet.plans import mart as M
+from martlet.plans import sql_text as S
 from martlet.plans import staging
 from martlet.plans.workspace import run_folder
 from martlet.sinks import writers as W
@@ -21,10 +22,10 @@ from martlet.sources.tables import read_sources, table_path
 from martlet.streaming import ingest
 
 # Fixed parameters of the standard runs.
-AS_OF = "2024-11-29 12:00:00"
+AS_OF = "2025-11-29 12:00:00"
 LOADED_AT = "2025-01-01 00:00:00"
 MERGE_LOADED_AT = "2025-01-02 00:00:00"
-ONLINE_WINDOW = ("2024-11-22 12:00:00", AS_OF)
+ONLINE_WINDOW = ("2025-11-22 12:00:00", AS_OF)
 LOAD_WINDOW = ("2025-02-11", "2025-02-28")
 MERGE_EXISTING_BEFORE = "2024-11-15 00:00:00"
 MERGE_WINDOW = ("2024-11-01 00:00:00", "2024-12-01 00:00:00")
@@ -36,6 +37,38 @@ FILTER_FRAGMENT = "disc"
 CATEGORY = "Bicycles"
 
 
+# The same parameters as SQL literals, for the statements that state what the
+# standard runs return.
+SQL_PARAMS = {
+    "as_of": S.ts(AS_OF),
+    "loaded_at": S.ts(LOADED_AT),
+    "online_start": S.ts(ONLINE_WINDOW[0]),
+    "online_end": S.ts(ONLINE_WINDOW[1]),
+    "load_start": S.date(LOAD_WINDOW[0]),
+    "load_end": S.date(LOAD_WINDOW[1]),
+    "online": "true",
+    "exception_type": "NULL",
+    "region": "NULL",
+    "promo": "NULL",
+    "priority_threshold": "NULL",
+    "category": "NULL",
+    "subcategory": "NULL",
+    "limit_clause": "",
+}
+
+
+FILTERED_SQL_PARAMS = {
+    "exception_type": S.text(FILTER_TYPE),
+    "region": S.text(FILTER_REGION),
+    "promo": S.text(FILTER_FRAGMENT),
+}
+
+
+def reference_sql(name: str, **params: str) -> str:
+    """The DuckDB statement ``name`` for the standard run, with ``params`` overriding."""
+    return S.render(name, {**SQL_PARAMS, **params})
+
+
 def _src(spark, sf_dir):
     return read_sources(spark, sf_dir)
 
