@@ -23,6 +23,8 @@ from martlet.streaming import ingest
 
 # Fixed parameters of the standard runs.
 AS_OF = "2025-11-29 12:00:00"
+# The shipping report runs on Black Friday 2024, when the Black Friday offers ran.
+SHIP_AS_OF = "2024-11-29 12:00:00"
 LOADED_AT = "2025-01-01 00:00:00"
 MERGE_LOADED_AT = "2025-01-02 00:00:00"
 ONLINE_WINDOW = ("2025-11-22 12:00:00", AS_OF)
@@ -54,6 +56,11 @@ SQL_PARAMS = {
     "category": "NULL",
     "subcategory": "NULL",
     "limit_clause": "",
+    "last_24h": "false",
+    "rolling_7": "false",
+    "name_rule": S.text("store_first"),
+    "n": "10",
+    "days": "30",
 }
 
 
@@ -64,6 +71,17 @@ FILTERED_SQL_PARAMS = {
 }
 
 
+READY_SQL_PARAMS = {"as_of": S.ts(SHIP_AS_OF)}
+READY_FILTERED_SQL_PARAMS = {
+    **READY_SQL_PARAMS,
+    "promo": S.text(FILTER_PROMO),
+    "priority_threshold": str(FILTER_PRIORITY),
+}
+
+
+CATEGORY_SQL_PARAMS = {"rolling_7": "true", "category": S.text(CATEGORY)}
+
+
 def reference_sql(name: str, **params: str) -> str:
     """The DuckDB statement ``name`` for the standard run, with ``params`` overriding."""
     return S.render(name, {**SQL_PARAMS, **params})
@@ -144,15 +162,15 @@ def exceptions_json_lines_export(spark, sf_dir):
 # ---------------------------------------------------------------- ready to ship and other reports
 
 def ready_to_ship_today(spark, sf_dir):
-    return reports.ready_to_ship(_src(spark, sf_dir), last_24h=False, as_of=AS_OF)
+    return reports.ready_to_ship(_src(spark, sf_dir), last_24h=False, as_of=SHIP_AS_OF)
 
 
 def ready_to_ship_last_24h(spark, sf_dir):
-    return reports.ready_to_ship(_src(spark, sf_dir), last_24h=True, as_of=AS_OF)
+    return reports.ready_to_ship(_src(spark, sf_dir), last_24h=True, as_of=SHIP_AS_OF)
 
 
 def ready_to_ship_filtered(spark, sf_dir):
-    return reports.ready_to_ship(_src(spark, sf_dir), last_24h=False, as_of=AS_OF, promo=FILTER_PROMO,
+    return reports.ready_to_ship(_src(spark, sf_dir), last_24h=False, as_of=SHIP_AS_OF, promo=FILTER_PROMO,
                                  priority_threshold=FILTER_PRIORITY)
 
 
