@@ -61,6 +61,8 @@ SQL_PARAMS = {
     "name_rule": S.text("store_first"),
     "n": "10",
     "days": "30",
+    "line_input": S.statement("mart_lines_candidate"),
+    "order_input": S.statement("mart_orders"),
 }
 
 
@@ -82,6 +84,9 @@ READY_FILTERED_SQL_PARAMS = {
 CATEGORY_SQL_PARAMS = {"rolling_7": "true", "category": S.text(CATEGORY)}
 
 
+FACT_CHECK_SQL_PARAMS = {"line_input": S.statement("load_order_lines"), "order_input": S.statement("load_orders")}
+
+
 def reference_sql(name: str, **params: str) -> str:
     """The DuckDB statement ``name`` for the standard run, with ``params`` overriding."""
     return S.render(name, {**SQL_PARAMS, **params})
