@@ -29,6 +29,8 @@ LOADED_AT = "2025-01-01 00:00:00"
 MERGE_LOADED_AT = "2025-01-02 00:00:00"
 ONLINE_WINDOW = ("2025-11-22 12:00:00", AS_OF)
 LOAD_WINDOW = ("2025-02-11", "2025-02-28")
+# The daily load runs day by day over the load window, its last day included.
+DAILY_LOAD_END = "2025-03-01"
 MERGE_EXISTING_BEFORE = "2024-11-15 00:00:00"
 MERGE_WINDOW = ("2024-11-01 00:00:00", "2024-12-01 00:00:00")
 FILTER_PROMO = "BLACK"
@@ -61,6 +63,11 @@ SQL_PARAMS = {
     "name_rule": S.text("store_first"),
     "n": "10",
     "days": "30",
+    "load_end_inclusive": "true",
+    "merge_existing_before": S.ts(MERGE_EXISTING_BEFORE),
+    "merge_start": S.ts(MERGE_WINDOW[0]),
+    "merge_end": S.ts(MERGE_WINDOW[1]),
+    "merge_loaded_at": S.ts(MERGE_LOADED_AT),
     "line_input": S.statement("mart_lines_candidate"),
     "order_input": S.statement("mart_orders"),
 }
@@ -87,6 +94,10 @@ CATEGORY_SQL_PARAMS = {"rolling_7": "true", "category": S.text(CATEGORY)}
 FACT_CHECK_SQL_PARAMS = {"line_input": S.statement("load_order_lines"), "order_input": S.statement("load_orders")}
 
 
+DAILY_LOAD_SQL_PARAMS = {"load_end": S.date(DAILY_LOAD_END), "load_end_inclusive": "false"}
+ALL_DAYS_SQL_PARAMS = {"limit_clause": ""}
+
+
 def reference_sql(name: str, **params: str) -> str:
     """The DuckDB statement ``name`` for the standard run, with ``params`` overriding."""
     return S.render(name, {**SQL_PARAMS, **params})
