@@ -17,12 +17,13 @@ def orders_between(src: Sources, start: Column, end: Column, online=None) -> Dat
     """Current headers with ``start ≤ order_date < end``, optionally of one channel.
 
     The bare column is compared with literals, so the range reaches the
-    Parquet scan as a pushed filter and row groups outside it are skipped.
+    Parquet scan as a pushed filter and row groups outside it are skipped;
+    only orders with a row in the range are folded to their current row.
     """
-    h = src.headers.filter((F.col("order_date") >= start) & (F.col("order_date") < end))
+    cond = (F.col("order_date") >= start) & (F.col("order_date") < end)
     if online is not None:
-        h = h.filter(F.col("online_order_flag") == F.lit(bool(online)))
-    return h
+        cond = cond & (F.col("online_order_flag") == F.lit(bool(online)))
+    return src.headers_where(cond)
 
 
 def _profile(src: Sources, name_rule: str) -> DataFrame:
@@ -122,7 +123,7 @@ def window_lines(src: Sources, as_of=None, hours: int = 48) -> DataFrame:
     """Distinct lines of the orders placed in the ``hours`` before ``as_of``."""
     t = X.resolve_instant(as_of)
     orders = orders_between(src, F.timestamp_add("HOUR", F.lit(-hours), t), t).select("sales_order_id")
-    return src.lines.join(orders, "sales_order_id", "left_semi")
+    return src.lines_of(orders)
 
 
 def flagged_lines(src: Sources, as_of=None) -> DataFrame:
@@ -186,7 +187,7 @@ def sellable_products(src: Sources, as_of=None, category=None, subcategory=None)
 def products_sold_online(src: Sources, start, end) -> DataFrame:
     """Distinct product ids on lines of online orders with ``start ≤ order_date < end``."""
     orders = orders_between(src, X.ts(start), X.ts(end), online=True).select("sales_order_id")
-    return src.lines.join(orders, "sales_order_id", "left_semi").select("product_id").distinct()
+    return src.lines_of(orders).select("product_id").distinct()
 
 
 def online_order_counts(src: Sources, start, end) -> DataFrame:

@@ -281,10 +281,10 @@ def orders_in_load_window(src: Sources, start, end, online=None, end_inclusive:
     """
     lo, hi = X.day_start(start), X.day_start(end)
     before_end = F.col("order_date") <= hi if end_inclusive else F.col("order_date") < hi
-    h = src.headers.filter((F.col("order_date") >= lo) & before_end)
+    cond = (F.col("order_date") >= lo) & before_end
     if online is not None:
-        h = h.filter(F.col("online_order_flag") == F.lit(bool(online)))
-    return h
+        cond = cond & (F.col("online_order_flag") == F.lit(bool(online)))
+    return src.headers_where(cond)
 
 
 def stage_customers(src: Sources, start, end, online=None) -> DataFrame:
@@ -314,9 +314,9 @@ def stage_products(src: Sources, as_of=None) -> DataFrame:
 def stage_lines(src: Sources, start, end, online=None, end_inclusive: bool = True) -> DataFrame:
     """Line facts of the window's orders, with full, capped and net amounts."""
     orders = orders_in_load_window(src, start, end, online, end_inclusive).select("sales_order_id")
-    lines = src.lines.select(
+    lines = src.lines_of(orders).select(
         "sales_order_detail_id", "sales_order_id", "product_id", "order_qty", "unit_price", "unit_price_discount"
-    ).join(orders, "sales_order_id", "left_semi")
+    )
     return with_line_amounts(lines, "line_amount_full", "disc_rate_capped", "line_amount_net").select(
         "sales_order_detail_id", "sales_order_id", "product_id", "order_qty", "unit_price", "unit_price_discount",
         "line_amount_full", "disc_rate_capped", "line_amount_net",

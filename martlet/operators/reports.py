@@ -70,9 +70,9 @@ def ready_to_ship(
     orders = orders_between(src, start, end).select(
         "sales_order_id", "order_date", "customer_id", "sub_total", "total_due"
     )
-    lines = src.lines.select(
+    lines = src.lines_of(orders).select(
         "sales_order_id", "product_id", "special_offer_id", "order_qty", "unit_price", "line_total"
-    ).join(orders.select("sales_order_id"), "sales_order_id", "left_semi")
+    )
     lines = lines.join(_line_products(src).withColumn("_found", F.lit(True)), "product_id", "left")
     lines = line_short_codes(src, lines, blank_is_code=False)
     valid = (

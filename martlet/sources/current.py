@@ -32,9 +32,12 @@ def current_order_headers(headers: DataFrame) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Order lines once per ``sales_order_detail_id``.
 
-    Rows sharing a detail id are copies, so keeping any one of them is exact.
-    Keying the de-duplication on the id alone (not on whole rows) lets
-    Catalyst prune the columns a caller does not read, and the aggregate
-    drops copies map-side before the shuffle.
+    Rows sharing a detail id are copies, so keeping any one of them is exact,
+    and copies share their order id too. The lines are therefore hash
+    partitioned on ``sales_order_id`` and folded on (order id, detail id):
+    that one exchange also serves every later per-order step (aggregates,
+    line numbering, joins on the order id), which would otherwise shuffle
+    the largest table a second time. Keying on the ids (not on whole rows)
+    lets Catalyst prune the columns a caller does not read.
     """
-    return lines.dropDuplicates(["sales_order_detail_id"])
+    return lines.repartition("sales_order_id").dropDuplicates(["sales_order_id", "sales_order_detail_id"])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -150,6 +150,37 @@ class Sources:
             self._cache["_headers"] = current_order_headers(self.table("sales_order_header"))
         return self._cache["_headers"]
 
+    def headers_where(self, cond: Column) -> DataFrame:
+        """Current headers whose current row satisfies ``cond``.
+
+        Only an order with some raw row satisfying ``cond`` can qualify, so
+        the raw rows are first narrowed to those orders: on the id side
+        ``cond`` reaches the Parquet scan as a pushed filter, and the semi
+        join lets Spark broadcast the ids, or inject a runtime Bloom filter
+        into the header scan, instead of shuffling every header of all
+        history to fold revisions. The current row is then picked among all
+        rows of those orders and ``cond`` applied to it, so the result equals
+        ``headers.filter(cond)``.
+        """
+        from martlet.sources.current import current_order_headers
+
+        raw = self.table("sales_order_header")
+        ids = raw.filter(cond).select("sales_order_id")
+        return current_order_headers(raw.join(ids, "sales_order_id", "left_semi")).filter(cond)
+
+    def lines_of(self, orders: DataFrame) -> DataFrame:
+        """Distinct lines of the orders in ``orders`` (by ``sales_order_id``).
+
+        Copies of a line share its order id, so the raw lines are narrowed to
+        the orders first and folded after: a report on a few days of orders
+        shuffles those orders' lines, not the whole history of the largest
+        table.
+        """
+        from martlet.sources.current import distinct_lines
+
+        ids = orders.select("sales_order_id")
+        return distinct_lines(self.table("sales_order_detail").join(ids, "sales_order_id", "left_semi"))
+
     @property
     def lines(self) -> DataFrame:
         """Order lines counted once per ``sales_order_detail_id``."""
