@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -145,36 +145,64 @@ def _parents(tables: dict) -> dict:
             "sales_order": tables.get("sales_order")}
 
 
+def _pk_break(df: DataFrame, rule: Rule, flag: str):
+    """Adds the row count of each row's key; a repeated key or a NULL part breaks."""
+    null_part = F.lit(False)
+    for c in rule.cols:
+        null_part = null_part | F.col(c).isNull()
+    counted = df.withColumn(flag, F.count(F.lit(1)).over(Window.partitionBy(*rule.cols)))
+    return counted, (F.col(flag) > 1) | null_part
+
+
+def _fk_break(df: DataFrame, rule: Rule, parent: DataFrame, flag: str):
+    """Left-joins the parent's distinct keys; a non-NULL key without a parent breaks."""
+    keyed = parent.select(*[F.col(p).alias(c) for p, c in zip(rule.parent_cols, rule.cols)]).distinct()
+    joined = df.join(keyed.withColumn(flag, F.lit(True)), list(rule.cols), "left")
+    present = F.lit(True)
+    for c in rule.cols:
+        present = present & F.col(c).isNotNull()
+    return joined, present & F.col(flag).isNull()
+
+
+def flag_violations(df: DataFrame, rules, tables: dict) -> DataFrame:
+    """``df`` with an array column ``rules`` naming every rule each row breaks.
+
+    One lineage for all rules: checks are plain expressions, a key rule is a
+    window count over the key, and a reference rule a left join to the
+    parent's distinct keys, so ``df`` is evaluated once however many rules
+    apply. Only a FALSE check breaks; a NULL reference passes.
+    """
+    parents = _parents(tables)
+    out, found = df, []
+    for i, r in enumerate(rules):
+        if r.kind == "pk":
+            out, cond = _pk_break(out, r, f"_pk{i}")
+        elif r.kind == "fk":
+            out, cond = _fk_break(out, r, parents[r.parent], f"_fk{i}")
+        else:
+            cond = r.breaks()
+        found.append(F.when(cond, F.lit(r.name)))
+    names = F.array_compact(F.array(*found)) if found else F.array().cast("array<string>")
+    return out.withColumn("rules", names).drop(*[c for c in out.columns if c.startswith(("_pk", "_fk"))])
+
+
 def rule_violations(rule: Rule, tables: dict) -> DataFrame:
-    """The keys of the rows of ``tables[rule.table]`` that break ``rule``."""
-    df = tables[rule.table]
+    """The keys of the rows of ``tables[rule.table]`` that break ``rule``, one per row."""
     keys = list(TABLE_KEYS[rule.table])
-    if rule.kind == "pk":
-        return key_violations(df, rule.cols).select(*keys)
-    if rule.kind == "fk":
-        parent = _parents(tables)[rule.parent]
-        return orphans(df, rule.cols, parent, rule.parent_cols).select(*keys)
-    return df.filter(rule.breaks()).select(*keys)
+    flagged = flag_violations(tables[rule.table], [rule], tables)
+    return flagged.filter(F.size("rules") > 0).select(*keys)
 
 
 def table_violations(df: DataFrame, table: str, tables: dict, disabled=()) -> DataFrame:
     """Every enabled rule of ``table`` broken by rows of ``df``: keys and rule name.
 
-    Checks share one scan; each key and reference rule is one aggregate or
-    anti join.
+    All rules share one pass over ``df`` (see ``flag_violations``).
     """
     keys = list(TABLE_KEYS[table])
     rules = [r for r in MART_RULES if r.table == table and r.name not in set(disabled)]
     scoped = dict(tables)
     scoped[table] = df
-    parts = [check_violations(df, rules, keys)]
-    for r in rules:
-        if r.kind in ("pk", "fk"):
-            parts.append(rule_violations(r, scoped).withColumn("rule", F.lit(r.name)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return flag_violations(df, rules, scoped).select(*keys, F.explode("rules").alias("rule"))
 
 
 def quarantined_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -243,9 +243,9 @@ def constraint_status(mart: Mart) -> DataFrame:
     """Per mart rule: disabled, not trusted, and current rows breaking it."""
     tables = mart.tables()
     counts = None
-    for r in MART_RULES:
-        c = quality.rule_violations(r, tables).agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(r.name).alias("rule"), F.lit(r.table).alias("table_name"), "violations")
+    for t in MART_TABLES:
+        c = (quality.table_violations(tables[t], t, tables).groupBy("rule").agg(F.count(F.lit(1)).alias("violations"))
+             .withColumn("table_name", F.lit(t)))
         counts = c if counts is None else counts.unionByName(c)
     return read_rule_state(mart).join(counts, ["rule", "table_name"], "left").select(
         "rule", "table_name", "disabled", "not_trusted",
