@@ -132,33 +132,60 @@ def weighted_rate(weighted: Column, gross: Column) -> Column:
     return out.try_cast(X.RATE)
 
 
-def _rollup(lines: DataFrame, gross: str, rate: str, net: str) -> DataFrame:
-    return lines.groupBy("sales_order_id").agg(
-        F.sum(F.col(gross) * F.col(rate)).alias("_weighted"),
-        F.sum(gross).alias("_gross"),
-        F.sum(net).cast(X.MONEY).alias("net_total"),
-    ).select("sales_order_id", weighted_rate(F.col("_weighted"), F.col("_gross")).alias("promo_rate"), "net_total")
+def _summary(lines: DataFrame, key: str, gross: str, rate: str, net: str) -> DataFrame:
+    """Per order with lines, in one aggregate: weighted rate, net total, and the
+    ``key`` carrying the largest Σ ``gross`` (ties to the smallest key).
+
+    Sums are taken per (order, key) first and then per order; both levels
+    are keyed on the order id, so lines partitioned on it (as ``Sources``
+    folds them) are aggregated without another shuffle, and the best key is
+    the minimum of (−Σ gross, key) rather than a ranking window.
+    """
+    per_key = lines.groupBy("sales_order_id", key).agg(
+        F.sum(gross).cast(X.MONEY).alias("_g"),
+        F.sum(F.col(gross) * F.col(rate)).alias("_w"),
+        F.sum(net).alias("_n"),
+    )
+    best = F.min(F.struct((-F.col("_g")).alias("neg"), F.col(key).alias("k"), F.col("_g").alias("g")))
+    return per_key.groupBy("sales_order_id").agg(
+        F.sum("_w").alias("_weighted"),
+        F.sum("_g").alias("_gross"),
+        F.sum("_n").cast(X.MONEY).alias("net_total"),
+        best.alias("_best"),
+    ).select(
+        "sales_order_id",
+        weighted_rate(F.col("_weighted"), F.col("_gross")).alias("promo_rate"),
+        "net_total",
+        F.col("_best.k").alias(key),
+        F.col("_best.g").alias("gross_amount"),
+    )
+
+
+def order_summary(facts: DataFrame) -> DataFrame:
+    """Per order with lines: weighted rate, net total, dominant code and its gross amount."""
+    return _summary(facts, "promo_code", "gross_amount", "disc_rate_capped", "net_amount")
 
 
 def order_rollup(facts: DataFrame) -> DataFrame:
     """Per order with lines: amount-weighted promo rate and net total."""
-    return _rollup(facts, "gross_amount", "disc_rate_capped", "net_amount")
+    return order_summary(facts).select("sales_order_id", "promo_rate", "net_total")
 
 
 def _best_per_order(df: DataFrame, key: str, amount: str) -> DataFrame:
     """Per order, the ``key`` with the largest Σ ``amount``, ties to the smallest key.
 
-    The sum is taken per (order, key) first, combined map-side; the top-1
-    per order is then a group limit over those few rows per order.
+    The sum is taken per (order, key) first, combined map-side; the best key
+    per order is then the minimum of (−Σ amount, key) over those few rows.
     """
-    summed = df.groupBy("sales_order_id", key).agg(F.sum(amount).cast(X.MONEY).alias("gross_amount"))
-    w = Window.partitionBy("sales_order_id").orderBy(F.col("gross_amount").desc(), F.col(key).asc())
-    return summed.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    summed = df.groupBy("sales_order_id", key).agg(F.sum(amount).cast(X.MONEY).alias("_g"))
+    best = F.min(F.struct((-F.col("_g")).alias("neg"), F.col(key).alias("k"), F.col("_g").alias("g")))
+    return summed.groupBy("sales_order_id").agg(best.alias("_best")).select(
+        "sales_order_id", F.col("_best.k").alias(key), F.col("_best.g").alias("gross_amount"))
 
 
 def dominant_promo(facts: DataFrame) -> DataFrame:
     """Per order, the mart promo code carrying the largest gross amount."""
-    return _best_per_order(facts, "promo_code", "gross_amount").select("sales_order_id", "promo_code", "gross_amount")
+    return order_summary(facts).select("sales_order_id", "promo_code", "gross_amount")
 
 
 def dominant_product(src: Sources) -> DataFrame:
@@ -210,10 +237,8 @@ def load_orders(src: Sources, loaded_at=None) -> DataFrame:
         "sales_order_id", "customer_id", "order_date", "online_order_flag", "status", "territory_id",
         "ship_to_address_id", "sub_total", "tax_amt", "freight",
     )
-    joined = (
-        h.join(order_rollup(facts), "sales_order_id", "left")
-        .join(dominant_promo(facts).select("sales_order_id", "promo_code"), "sales_order_id", "left")
-    )
+    summary = order_summary(facts).select("sales_order_id", "promo_rate", "net_total", "promo_code")
+    joined = h.join(summary, "sales_order_id", "left")
     out = _order_fact(with_tax_region(src, joined)).withColumns(
         {
             "promo_rate": F.coalesce(F.col("promo_rate"), F.lit(Decimal(0))).cast(X.RATE),
@@ -331,15 +356,14 @@ def stage_orders(src: Sources, start, end, online=None, lines: DataFrame | None
     """
     if lines is None:
         lines = stage_lines(src, start, end, online, end_inclusive)
-    roll = _rollup(lines, "line_amount_full", "disc_rate_capped", "line_amount_net")
-    best = _best_per_order(lines, "product_id", "line_amount_full").select(
-        "sales_order_id", F.col("product_id").alias("dominant_product_id")
+    summary = _summary(lines, "product_id", "line_amount_full", "disc_rate_capped", "line_amount_net").select(
+        "sales_order_id", "promo_rate", "net_total", F.col("product_id").alias("dominant_product_id")
     )
     h = orders_in_load_window(src, start, end, online, end_inclusive).select(
         "sales_order_id", "customer_id", "order_date", "online_order_flag", "status", "territory_id",
         "ship_to_address_id", "sub_total", "tax_amt", "freight",
     )
-    joined = h.join(roll, "sales_order_id", "left").join(best, "sales_order_id", "left")
+    joined = h.join(summary, "sales_order_id", "left")
     out = _order_fact(with_tax_region(src, joined)).withColumns(
         {
             "promo_rate": F.coalesce(F.col("promo_rate"), F.lit(Decimal(0))).cast(X.RATE),
