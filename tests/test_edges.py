@@ -49,6 +49,11 @@ TABLES = {
         _header(8, D(2025, 3, 13, 0, 0, 1), 10, "5", online=True),         # load window: just after it
         _header(9, T - dt.timedelta(hours=23), 10, "10.00"),               # lines off by exactly 0.01
         _header(10, T - dt.timedelta(hours=3), 10, "10.00"),               # lines off by 0.02
+        _header(11, T - dt.timedelta(hours=1), 10),                        # revised to a date outside the window
+        {**_header(11, T - dt.timedelta(hours=100), 10), "revision_number": 2},
+        _header(12, T - dt.timedelta(hours=100), 10),                      # revised to a date inside the window
+        {**_header(12, T - dt.timedelta(hours=3), 10), "revision_number": 2},
+        {**_header(12, T - dt.timedelta(hours=3), 10), "revision_number": 2},  # a re-delivered copy
     ],
     "sales_order_detail": [
         _line(1, 101, 500, "-1.00"),
@@ -60,6 +65,9 @@ TABLES = {
         _line(8, 801, 500, "5.00"),
         _line(9, 901, 500, "10.01"),
         _line(10, 1001, 500, "10.02"),
+        _line(11, 1101, 500, "-1.00"),
+        _line(12, 1201, 500, "-1.00"),
+        _line(12, 1201, 500, "-1.00"),
     ],
     "sales_customer": [
         dict(customer_id=10, store_id=20, territory_id=1, account_number="A", modified_date=T),
@@ -101,6 +109,7 @@ def test_exception_window_edges_and_types(src):
         (4, "MissingCustomer", 0, M("0E-6")),
         (5, "MissingCustomer", 1, M("7.000000")),
         (1, "NegativePrice", 1, M("-1.000000")),
+        (12, "NegativePrice", 1, M("-1.000000")),
         (4, "NoLines", 0, M("0E-6")),
     ]
 
