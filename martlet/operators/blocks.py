@@ -26,10 +26,18 @@ def orders_between(src: Sources, start: Column, end: Column, online=None) -> Dat
     return src.headers_where(cond)
 
 
-def _profile(src: Sources, name_rule: str) -> DataFrame:
-    """Customer rows with name, region, segment and the ids behind them."""
+def _profile(src: Sources, name_rule: str, customer_ids: DataFrame | None = None) -> DataFrame:
+    """Customer rows with name, region, segment and the ids behind them.
+
+    With ``customer_ids`` (a frame with ``customer_id``) only those customers
+    are profiled, and the person and store rows are first narrowed to the
+    ones they name, so a report on a few days of orders does not join every
+    customer with every person.
+    """
     rule = X.NAME_RULES[name_rule]
     c = src.sales_customer.select("customer_id", "person_id", "store_id", "territory_id", "modified_date")
+    if customer_ids is not None:
+        c = c.join(customer_ids.select("customer_id"), "customer_id", "left_semi")
     p = src.person.select(
         F.col("business_entity_id").alias("person_id"),
         F.col("first_name"),
@@ -41,6 +49,9 @@ def _profile(src: Sources, name_rule: str) -> DataFrame:
         F.col("name").alias("store_name"),
         F.col("modified_date").alias("store_modified"),
     )
+    if customer_ids is not None:
+        p = p.join(c.select("person_id"), "person_id", "left_semi")
+        s = s.join(c.select("store_id"), "store_id", "left_semi")
     t = src.sales_territory.select("territory_id", F.col("name").alias("region"))
     out = c.join(p, "person_id", "left").join(s, "store_id", "left").join(t, "territory_id", "left")
     segment = (

@@ -86,7 +86,7 @@ def ready_to_ship(
         F.sum(F.when(valid, F.col("line_total"))).alias("valid_total"),
         F.collect_set("promo_code").alias("codes"),
     )
-    prof = _profile(src, "store_first_lenient").select("customer_id", "customer_name", "region")
+    prof = _profile(src, "store_first_lenient", orders).select("customer_id", "customer_name", "region")
     out = (
         orders.join(agg, "sales_order_id", "inner")
         .filter(F.col("lines_count") > 0)
