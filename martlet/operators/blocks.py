@@ -13,6 +13,19 @@ from martlet.functions import exprs as X
 from martlet.sources.tables import Sources
 
 
+def _window_cond(start: Column, end: Column, online=None) -> Column:
+    cond = (F.col("order_date") >= start) & (F.col("order_date") < end)
+    if online is not None:
+        cond = cond & (F.col("online_order_flag") == F.lit(bool(online)))
+    return cond
+
+
+def window_candidates(src: Sources, start: Column, end: Column, online=None) -> DataFrame:
+    """Order and customer ids of raw header rows in the window: a superset of
+    ``orders_between``'s orders, from one filtered scan (see ``Sources``)."""
+    return src.header_candidates(_window_cond(start, end, online))
+
+
 def orders_between(src: Sources, start: Column, end: Column, online=None) -> DataFrame:
     """Current headers with ``start ≤ order_date < end``, optionally of one channel.
 
@@ -20,10 +33,7 @@ def orders_between(src: Sources, start: Column, end: Column, online=None) -> Dat
     Parquet scan as a pushed filter and row groups outside it are skipped;
     only orders with a row in the range are folded to their current row.
     """
-    cond = (F.col("order_date") >= start) & (F.col("order_date") < end)
-    if online is not None:
-        cond = cond & (F.col("online_order_flag") == F.lit(bool(online)))
-    return src.headers_where(cond)
+    return src.headers_where(_window_cond(start, end, online))
 
 
 def _profile(src: Sources, name_rule: str, customer_ids: DataFrame | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from martlet.operators.blocks import (
     products_sold_online,
     sellable_products,
     sorted_code_list,
+    window_candidates,
 )
 from martlet.sources.tables import Sources
 
@@ -70,7 +71,10 @@ def ready_to_ship(
     orders = orders_between(src, start, end).select(
         "sales_order_id", "order_date", "customer_id", "sub_total", "total_due"
     )
-    lines = src.lines_of(orders).select(
+    # Lines and customers are narrowed to the raw window rows' ids (a cheap
+    # superset); the inner joins to ``orders`` below keep exactly the window's orders.
+    candidates = window_candidates(src, start, end)
+    lines = src.lines_of(candidates).select(
         "sales_order_id", "product_id", "special_offer_id", "order_qty", "unit_price", "line_total"
     )
     lines = lines.join(_line_products(src).withColumn("_found", F.lit(True)), "product_id", "left")
@@ -86,7 +90,7 @@ def ready_to_ship(
         F.sum(F.when(valid, F.col("line_total"))).alias("valid_total"),
         F.collect_set("promo_code").alias("codes"),
     )
-    prof = _profile(src, "store_first_lenient", orders).select("customer_id", "customer_name", "region")
+    prof = _profile(src, "store_first_lenient", candidates).select("customer_id", "customer_name", "region")
     out = (
         orders.join(agg, "sales_order_id", "inner")
         .filter(F.col("lines_count") > 0)

@@ -168,6 +168,16 @@ class Sources:
         ids = raw.filter(cond).select("sales_order_id")
         return current_order_headers(raw.join(ids, "sales_order_id", "left_semi")).filter(cond)
 
+    def header_candidates(self, cond: Column) -> DataFrame:
+        """Order and customer ids of the raw header rows satisfying ``cond``.
+
+        A superset of the orders of ``headers_where(cond)`` and of their
+        customers, read by one scan with ``cond`` pushed to Parquet. Narrowing
+        other tables to it before joining them to the exact orders is exact
+        and costs no pass over the whole header table.
+        """
+        return self.table("sales_order_header").filter(cond).select("sales_order_id", "customer_id")
+
     def lines_of(self, orders: DataFrame) -> DataFrame:
         """Distinct lines of the orders in ``orders`` (by ``sales_order_id``).
 
