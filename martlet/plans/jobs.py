@@ -98,7 +98,7 @@ DAILY_LOAD_SQL_PARAMS = {"load_end": S.date(DAILY_LOAD_END), "load_end_inclusive
 ALL_DAYS_SQL_PARAMS = {"limit_clause": ""}
 
 
-def reference_sql(name: str, **params: str) -> str:
+def expected_sql(name: str, **params: str) -> str:
     """The DuckDB statement ``name`` for the standard run, with ``params`` overriding."""
     return S.render(name, {**SQL_PARAMS, **params})
 

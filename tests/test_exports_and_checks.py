@@ -38,7 +38,7 @@ def test_empty_grid_gives_empty_array_and_zero_summary(spark, sf01):
 def test_estimated_daily_orders_within_five_percent(spark, sf01):
     est = {(r.order_day, r.exception_type): r for r in
            exceptions.approx_daily_exception_orders(read_sources(spark, sf01)).collect()}
-    exact = duck_for(sf01).execute(jobs.reference_sql("daily_exception_trend", limit_clause="")).fetchall()
+    exact = duck_for(sf01).execute(jobs.expected_sql("daily_exception_trend", limit_clause="")).fetchall()
     assert set(est) == {(d, t) for d, t, _, _ in exact}
     for day, kind, orders, revenue in exact:
         row = est[(day, kind)]
