@@ -67,39 +67,44 @@ def _completed_days(spark: SparkSession, target: str) -> dict:
     return {str(r.day): r.attempt for r in rows}
 
 
-def restartable_daily_load(src: Sources, target: str, first_day, last_day, online=True, stop_after=None) -> DataFrame:
+def restartable_daily_load(src: Sources, target: str, first_day, last_day, online=True, stop_after=None,
+                           days_per_pass: int = 7) -> DataFrame:
     """Stage order facts one day at a time, recording each finished day.
 
-    Day ``d`` covers ``d 00:00 ≤ order_date < d+1 00:00``. A day's rows go to
-    a fresh attempt folder; only after that write commits is the day recorded
-    in ``progress`` with its attempt. A restart skips recorded days and redoes
-    any other day in a new attempt, so an unfinished attempt is never read and
-    a redone day replaces its rows. ``stop_after`` (a number of days) stops the
-    run early, as a crash would. Returns the table as of the recorded days.
+    Day ``d`` covers ``d 00:00 ≤ order_date < d+1 00:00``. Pending days are
+    staged ``days_per_pass`` at a time: one pass over the extracts computes
+    the facts of those days and writes them to a fresh attempt folder, one
+    sub-folder per day, so a long range does not scan the largest table once
+    per day. Only after that write commits are its days recorded in
+    ``progress`` with the attempt. A restart skips recorded days and redoes
+    the others in a new attempt, so an unfinished attempt is never read and
+    a redone day replaces its rows. ``stop_after`` (a number of days) stops
+    the run early, as a crash would. Returns the table as of the recorded days.
     """
     spark = src.spark
     done = _completed_days(spark, target)
-    processed = 0
-    for d in _days(first_day, last_day):
-        if d.isoformat() in done:
-            continue
-        if stop_after is not None and processed >= stop_after:
-            break
+    pending = [d for d in _days(first_day, last_day) if d.isoformat() not in done]
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    for i in range(0, len(pending), max(1, days_per_pass)):
+        chunk = pending[i:i + max(1, days_per_pass)]
         attempt = uuid.uuid4().hex
-        rows = facts.stage_orders(src, d, d + _dt.timedelta(days=1), online, end_inclusive=False)
-        rows.write.mode("errorifexists").parquet(f"{target}/days/day={d.isoformat()}/attempt={attempt}")
-        marker = spark.createDataFrame([(d.isoformat(), attempt)], "day string, attempt string")
-        marker.coalesce(1).write.mode("errorifexists").json(f"{target}/progress/marker={d.isoformat()}-{attempt}")
-        processed += 1
+        days = F.to_date("order_date").cast("string")
+        rows = facts.stage_orders(src, chunk[0], chunk[-1] + _dt.timedelta(days=1), online, end_inclusive=False)
+        rows = rows.filter(days.isin([d.isoformat() for d in chunk])).withColumn("day", days)
+        rows.write.mode("errorifexists").partitionBy("day").parquet(f"{target}/attempts/attempt={attempt}")
+        marker = spark.createDataFrame([(d.isoformat(), attempt) for d in chunk], "day string, attempt string")
+        marker.coalesce(1).write.mode("errorifexists").json(f"{target}/progress/marker={attempt}")
     return read_daily_load(spark, target)
 
 
 def read_daily_load(spark: SparkSession, target: str) -> DataFrame:
     """The staged rows of every recorded day, each from its recorded attempt."""
     done = _completed_days(spark, target)
-    if not done:
+    paths = [f"{target}/attempts/attempt={attempt}/day={day}" for day, attempt in sorted(done.items())]
+    paths = [p for p in paths if W.path_exists(spark, p)]
+    if not paths:
         return spark.createDataFrame([], facts_schema(spark))
-    paths = [f"{target}/days/day={day}/attempt={attempt}" for day, attempt in sorted(done.items())]
     return spark.read.parquet(*paths).select(*facts.STAGE_ORDER_COLUMNS)
 
 
