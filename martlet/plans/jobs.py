@@ -16,6 +16,7 @@ from martlet.operators import blocks, exceptions, facts, quality, reports
 from martlet.plans import mart as M
 from martlet.plans import sql_text as S
 from martlet.plans import staging
+from martlet.plans import views
 from martlet.plans.workspace import run_folder
 from martlet.sinks import writers as W
 from martlet.sources.tables import read_sources, table_path
@@ -81,6 +82,7 @@ FILTERED_SQL_PARAMS = {
 
 
 READY_SQL_PARAMS = {"as_of": S.ts(SHIP_AS_OF)}
+READY_24H_SQL_PARAMS = {**READY_SQL_PARAMS, "last_24h": "true"}
 READY_FILTERED_SQL_PARAMS = {
     **READY_SQL_PARAMS,
     "promo": S.text(FILTER_PROMO),
@@ -248,6 +250,12 @@ def products_sold_online(spark, sf_dir):
     return blocks.products_sold_online(_src(spark, sf_dir), *ONLINE_WINDOW)
 
 
+def report_views(spark, sf_dir):
+    """Register the reports as SQL views fixed at the standard instant; rows per view."""
+    src = _src(spark, sf_dir)
+    return views.view_row_counts(src, views.register_report_views(src, AS_OF))
+
+
 # ---------------------------------------------------------------- mart facts
 
 def current_order_headers(spark, sf_dir):
