@@ -356,7 +356,9 @@ def source_extract_validation(spark, folder: str, tables=None) -> DataFrame:
         any_missing = F.lit(False)
         for c in required:
             any_missing = any_missing | F.col(c).isNull()
-        per_row = df.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+        # Partitioned once on the key: the distinct-row and per-key counts
+        # below are both clustered by it, so each table is shuffled once.
+        per_row = df.select(*cols).repartition(key).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
         per_key = per_row.groupBy(key).agg(
             F.sum("_n").alias("_k"),
             F.count(F.lit(1)).alias("_d"),
