@@ -349,8 +349,15 @@ def quarantined_orders(spark, sf_dir):
 
 
 def mart_check_violations(spark, sf_dir):
+    """Stage the order fact in a run folder, then check every rule on the facts.
+
+    The order fact (one row per order) feeds the order rules, the choice of
+    lines and the lines' order reference; staging it once cuts the lineage,
+    so its plan is not recomputed for each use. The line fact is used once.
+    """
     src = _src(spark, sf_dir)
-    orders = facts.load_orders(src, LOADED_AT)
+    out = run_folder(spark, "mart_check_violations")
+    orders = spark.read.parquet(W.write_version(facts.load_orders(src, LOADED_AT), f"{out}/sales_order"))
     lines = facts.load_order_lines(src, orders, src.product, LOADED_AT)
     return quality.mart_check_violations(orders, lines, src.sales_customer, src.product)
 
