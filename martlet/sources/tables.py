@@ -125,10 +125,15 @@ class Sources:
     needs. ``headers`` and ``lines`` are the de-duplicated views that every
     report and load starts from; building them once per bundle lets Spark
     reuse the same exchanges when several results share a plan.
+
+    ``current_headers``, when given, is a maintained table of current order
+    headers (one row per order, such as the one ``streaming_header_upsert``
+    keeps); it is then read instead of folding the raw header extract.
     """
 
     spark: SparkSession
     folder: str
+    current_headers: DataFrame | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
@@ -144,6 +149,8 @@ class Sources:
     @property
     def headers(self) -> DataFrame:
         """Current order headers: one row per order, its highest revision."""
+        if self.current_headers is not None:
+            return self.current_headers
         if "_headers" not in self._cache:
             from martlet.sources.current import current_order_headers
 
@@ -162,6 +169,8 @@ class Sources:
         rows of those orders and ``cond`` applied to it, so the result equals
         ``headers.filter(cond)``.
         """
+        if self.current_headers is not None:
+            return self.current_headers.filter(cond)
         from martlet.sources.current import current_order_headers
 
         raw = self.table("sales_order_header")
@@ -201,8 +210,12 @@ class Sources:
         return self._cache["_lines"]
 
 
-def read_sources(spark: SparkSession, folder: str) -> Sources:
-    return Sources(spark, folder)
+def read_sources(spark: SparkSession, folder: str, current_headers: str | DataFrame | None = None) -> Sources:
+    """The source bundle of ``folder``; ``current_headers`` is an optional
+    maintained current-orders table (a DataFrame or a Parquet path)."""
+    if isinstance(current_headers, str):
+        current_headers = spark.read.parquet(current_headers)
+    return Sources(spark, folder, current_headers)
 
 
 def type_name(t: DataType) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from conftest import assert_same_rows, rows_of
 from martlet.plans import jobs, views
 from martlet.sources.tables import read_sources
@@ -23,3 +25,16 @@ def test_live_views_run_as_of_now(spark, sf01):
     # The tables end in 2025, so nothing falls in the 48 hours before today.
     assert spark.sql("SELECT * FROM live_order_exceptions").count() == 0
     assert spark.sql("SELECT * FROM live_conversion_gap").count() > 0
+
+
+def test_a_maintained_current_orders_table_gives_the_same_reports(spark, sf01):
+    from martlet.operators import exceptions, facts, reports
+
+    folded = read_sources(spark, sf01)
+    path = tempfile.mkdtemp(prefix="current-") + "/sales_order_header"
+    folded.headers.write.parquet(path)
+    kept = read_sources(spark, sf01, current_headers=path)
+    for make in (lambda s: exceptions.order_exceptions(s, jobs.AS_OF),
+                 lambda s: reports.ready_to_ship(s, last_24h=False, as_of=jobs.SHIP_AS_OF),
+                 lambda s: facts.stage_orders(s, *jobs.LOAD_WINDOW, online=True)):
+        assert_same_rows(rows_of(make(kept)), rows_of(make(folded)))
