@@ -112,9 +112,14 @@ def _src(spark, sf_dir):
 # ---------------------------------------------------------------- exceptions
 
 def order_exceptions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The 48-hour exception grid; its summary and JSON are written beside it."""
-    grid = exceptions.order_exceptions(_src(spark, sf_dir), AS_OF)
+    """The 48-hour exception grid; its summary and JSON are written beside it.
+
+    The grid is computed once and written; the summary and the JSON value are
+    derived from the written grid, so all three describe the same rows.
+    """
     out = run_folder(spark, "order_exceptions")
+    exceptions.order_exceptions(_src(spark, sf_dir), AS_OF).write.mode("errorifexists").parquet(f"{out}/grid")
+    grid = spark.read.parquet(f"{out}/grid").orderBy("exception_type", "order_id")
     exceptions.exception_json(grid).write.mode("errorifexists").json(f"{out}/json")
     exceptions.exception_summary(grid).write.mode("errorifexists").parquet(f"{out}/summary")
     return grid
