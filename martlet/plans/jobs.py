@@ -162,6 +162,10 @@ def daily_exception_trend(spark, sf_dir):
     return exceptions.daily_exception_trend(_src(spark, sf_dir), 20)
 
 
+def daily_exception_trend_by_region(spark, sf_dir):
+    return exceptions.daily_exception_trend_by_region(_src(spark, sf_dir))
+
+
 def approx_daily_exception_orders(spark, sf_dir):
     return exceptions.approx_daily_exception_orders(_src(spark, sf_dir))
 
