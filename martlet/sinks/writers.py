@@ -45,7 +45,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 def new_version_name() -> str:
     """A version name that sorts by creation time and is unique across writers."""
-    return f"{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    return f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
@@ -67,6 +67,20 @@ def write_version(df: DataFrame, table_dir: str, partition_by=None, sort_within=
     return path
 
 
+def delete_where(spark: SparkSession, table_dir: str, predicate, sort_within=None):
+    """Delete the rows of a versioned table for which ``predicate`` is TRUE.
+
+    Parquet files cannot be changed in place, so the kept rows (those where
+    the predicate is FALSE or NULL, as a SQL ``DELETE`` keeps them) are
+    written as a new version; the old version stays as it was. Returns the
+    new version's path and the number of rows removed.
+    """
+    current = read_latest(spark, table_dir)
+    kept = current.filter(~F.coalesce(predicate, F.lit(False)))
+    path = write_version(kept, table_dir, sort_within=sort_within)
+    return path, current.count() - spark.read.parquet(path).count()
+
+
 def append_to_version(df: DataFrame, version_path: str) -> None:
     """Add the rows of ``df`` as new files of an existing version."""
     df.write.mode("append").parquet(version_path)

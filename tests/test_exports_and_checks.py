@@ -123,3 +123,14 @@ def test_schema_violations_of_lines(spark, sf001):
     })
     found = {(r.column_name, r.kind) for r in quality.schema_violations(broken, "sales_order_line").collect()}
     assert found == {("product_id", "required"), ("promo_code", "length")}
+
+
+def test_delete_where_keeps_null_and_false_rows(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="table-"), "t")
+    df = spark.createDataFrame([(1, 5), (2, None), (3, 50)], "id int, qty int")
+    first = W.write_version(df, table)
+    path, removed = W.delete_where(spark, table, F.col("qty") > 10)
+    assert removed == 1
+    assert sorted(rows_of(spark.read.parquet(path))) == [(1, 5), (2, None)]
+    assert W.latest_version(spark, table) == path
+    assert spark.read.parquet(first).count() == 3
