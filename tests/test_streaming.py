@@ -42,3 +42,17 @@ def test_header_upsert_in_arrivals_and_restarts(spark, sf001):
         ingest.streaming_header_upsert(spark, folder, target)
     again = rows_of(ingest.streaming_header_upsert(spark, folder, target))
     assert_same_rows(again, rows_of(src.headers))
+
+
+def test_daily_trend_updates_days_when_late_lines_arrive(spark, sf001):
+    src = read_sources(spark, sf001)
+    folder, pieces = _arrivals(f"{sf001}/sales_order_detail.parquet", 3)
+    target = tempfile.mkdtemp(prefix="trend-")
+    for i, piece in enumerate(reversed(pieces)):  # the file's first rows arrive last
+        pq.write_table(piece, os.path.join(folder, f"part-{i}.parquet"))
+        ingest.streaming_daily_exception_trend(spark, folder, src.sales_order_header, src.product, target)
+    got = rows_of(ingest.streaming_daily_exception_trend(spark, folder, src.sales_order_header, src.product, target))
+    whole = rows_of(ingest.streaming_daily_exception_trend(
+        spark, f"{sf001}/sales_order_detail.parquet", src.sales_order_header, src.product,
+        tempfile.mkdtemp(prefix="trend-")))
+    assert_same_rows(got, whole)
