@@ -260,9 +260,10 @@ def products_sold_online(spark, sf_dir):
 
 
 def report_views(spark, sf_dir):
-    """Register the reports as SQL views fixed at the standard instant; rows per view."""
+    """Register the reports as SQL views and table functions fixed at the standard instant; rows per view."""
     src = _src(spark, sf_dir)
-    return views.view_row_counts(src, views.register_report_views(src, AS_OF))
+    views.register_report_functions(src, AS_OF)
+    return views.view_row_counts(src, list(views.REPORT_VIEWS))
 
 
 # ---------------------------------------------------------------- mart facts

@@ -38,3 +38,27 @@ def test_a_maintained_current_orders_table_gives_the_same_reports(spark, sf01):
                  lambda s: reports.ready_to_ship(s, last_24h=False, as_of=jobs.SHIP_AS_OF),
                  lambda s: facts.stage_orders(s, *jobs.LOAD_WINDOW, online=True)):
         assert_same_rows(rows_of(make(kept)), rows_of(make(folded)))
+
+
+def test_table_functions_filter_as_the_dataframe_calls(spark, sf01):
+    from martlet.operators import reports
+
+    src = read_sources(spark, sf01)
+    views.register_report_functions(src, jobs.SHIP_AS_OF, prefix="ship_")
+    cases = [
+        ("SELECT * FROM ship_ready_to_ship(promo => 'BLACK', priority_threshold => 12)",
+         reports.ready_to_ship(src, last_24h=False, as_of=jobs.SHIP_AS_OF, promo="BLACK", priority_threshold=12)),
+        ("SELECT * FROM ship_ready_to_ship(last_24h => true, region => 'north coast ')",
+         reports.ready_to_ship(src, last_24h=True, as_of=jobs.SHIP_AS_OF, region="north coast ")),
+        ("SELECT * FROM ship_ready_to_ship()", reports.ready_to_ship(src, last_24h=False, as_of=jobs.SHIP_AS_OF)),
+    ]
+    views.register_report_functions(src, jobs.AS_OF, prefix="now_")
+    cases += [
+        ("SELECT * FROM now_never_sold_skus(rolling_7 => true, category => 'bicycles')",
+         reports.never_sold_skus(src, rolling_7=True, as_of=jobs.AS_OF, category="bicycles")),
+        ("SELECT * FROM now_never_sold_skus()", reports.never_sold_skus(src, rolling_7=False, as_of=jobs.AS_OF)),
+    ]
+    for sql, frame in cases:
+        want = rows_of(frame)
+        assert want, sql
+        assert_same_rows(rows_of(spark.sql(sql)), want)
