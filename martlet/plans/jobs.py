@@ -452,5 +452,5 @@ def streaming_header_upsert(spark, sf_dir):
 def streaming_daily_exception_trend(spark, sf_dir):
     src = _src(spark, sf_dir)
     return ingest.streaming_daily_exception_trend(
-        spark, table_path(sf_dir, "sales_order_detail"), src.sales_order_header, src.product,
+        spark, table_path(sf_dir, "sales_order_detail"), src.headers, src.product,
         run_folder(spark, "streaming_daily_exception_trend"))

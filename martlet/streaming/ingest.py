@@ -161,14 +161,16 @@ def streaming_daily_exception_trend(spark: SparkSession, lines_path: str, header
                                     target: str, max_files: int | None = None) -> DataFrame:
     """Per day and exception type, distinct orders and revenue as lines stream in.
 
-    Lines are de-duplicated on their id, joined to the static current headers
-    and products, typed (price first, then a product ended by the order's
+    ``headers`` are the current order headers (one row per order, as
+    ``Sources.headers`` gives them, folded or read from a maintained
+    current-orders table). Lines are de-duplicated on their id, joined to
+    those static headers and products, typed (price first, then a product ended by the order's
     date), and summed per (day, type, order) in the state store. Each batch
     appends the groups it changed; the result takes the latest sum per group
     and counts orders per day and type, so a line arriving weeks late still
     updates its day.
     """
-    heads = current_order_headers(headers).select("sales_order_id", "order_date")
+    heads = headers.select("sales_order_id", "order_date")
     prods = products.select("product_id", "sell_end_date")
     stream = _stream(spark, lines_path, "sales_order_detail", max_files).dropDuplicates(["sales_order_detail_id"])
     typed = stream.join(heads, "sales_order_id", "inner").join(prods, "product_id", "inner")

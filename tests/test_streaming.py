@@ -50,9 +50,9 @@ def test_daily_trend_updates_days_when_late_lines_arrive(spark, sf001):
     target = tempfile.mkdtemp(prefix="trend-")
     for i, piece in enumerate(reversed(pieces)):  # the file's first rows arrive last
         pq.write_table(piece, os.path.join(folder, f"part-{i}.parquet"))
-        ingest.streaming_daily_exception_trend(spark, folder, src.sales_order_header, src.product, target)
-    got = rows_of(ingest.streaming_daily_exception_trend(spark, folder, src.sales_order_header, src.product, target))
+        ingest.streaming_daily_exception_trend(spark, folder, src.headers, src.product, target)
+    got = rows_of(ingest.streaming_daily_exception_trend(spark, folder, src.headers, src.product, target))
     whole = rows_of(ingest.streaming_daily_exception_trend(
-        spark, f"{sf001}/sales_order_detail.parquet", src.sales_order_header, src.product,
+        spark, f"{sf001}/sales_order_detail.parquet", src.headers, src.product,
         tempfile.mkdtemp(prefix="trend-")))
     assert_same_rows(got, whole)
