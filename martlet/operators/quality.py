@@ -270,10 +270,12 @@ def schema_violations(df: DataFrame, table: str) -> DataFrame:
 def order_key_violations(headers: DataFrame) -> DataFrame:
     """Order ids in more than one raw header row: rows, distinct rows, top revision.
 
-    Two aggregates keyed on the id: identical copies are folded map-side by
-    the inner ``distinct``, so a hot id does not ship all its copies.
+    The rows are partitioned once on the id; the distinct-row count and the
+    per-id aggregate are both clustered by it, so the header table is
+    shuffled once. An id has only a few rows (copies and revisions), so no
+    partition is dominated by one id.
     """
-    per_row = headers.groupBy(*headers.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = headers.repartition("sales_order_id").groupBy(*headers.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_row.groupBy("sales_order_id")
         .agg(
