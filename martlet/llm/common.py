@@ -45,3 +45,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def word_tokenizer() -> str:
     """Path of the word-level BPE tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def neighbours(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Each row of a table with the order columns of the ``previous`` and the ``next`` row in ascending order.
+
+    Ranges of rows are put in order side by side; one row per range links them, so no task sees all rows.
+    Rows should be distinct in ``order``. Nulls come first. The ends have a null neighbour.
+    """
+    ranges = staged(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "order")
+    here, inside = F.struct(*order), Window.partitionBy("_range").orderBy(*order)
+    across = Window.orderBy("_range")  # one row per range
+    edges = ranges.groupBy("_range").agg(F.min(here).alias("_first"), F.max(here).alias("_last"))
+    edges = edges.select("_range", F.lag("_last").over(across).alias("_before"), F.lead("_first").over(across).alias("_after"))
+    found = ranges.withColumns({"_p": F.lag(here).over(inside), "_n": F.lead(here).over(inside)}).join(edges, "_range")
+    out = found.withColumns({"previous": F.coalesce("_p", "_before"), "next": F.coalesce("_n", "_after")})
+    return out.drop("_range", "_p", "_n", "_before", "_after")

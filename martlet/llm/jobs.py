@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martlet.llm import mixing, packing, spots, token_store
+from martlet.llm import languages, mixing, packing, spots, token_store, web_text
 from martlet.llm.common import read_table, word_tokenizer
 from martlet.plans.workspace import run_folder
 
@@ -30,3 +31,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def spot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint all documents and their edited texts, with the likeness to the edit and to the next document."""
     return spots.edited_likeness(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn languages from two thirds of the labelled documents and predict those of all documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    kept = languages.held_out(F.col("doc_id"))
+    model = languages.train(docs.where(~kept))
+    found = languages.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", kept.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of all web pages."""
+    found = web_text.extract(read_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))

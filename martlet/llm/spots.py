@@ -11,10 +11,10 @@ empty texts have the empty set; two empty sets are alike (1.0), an empty and ano
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.common import staged
+from martlet.llm.common import neighbours
 
 # The most common function words of English, German, French and Spanish.
 ANCHORS = (
@@ -81,21 +81,6 @@ def matches(queries: DataFrame, sets: DataFrame, at_least: float = 0.8) -> DataF
     return pairs.withColumn("likeness", likeness(F.col("asked"), F.col("spots"), at_least)).where(F.col("likeness") >= at_least).select("query_id", "doc_id", "likeness")
 
 
-def following(docs: DataFrame) -> DataFrame:
-    """For distinct (doc_id, text_hash) rows in ascending order, the next row's; the last is followed by the first.
-
-    Ranges of rows are ordered side by side; one row per range links them.
-    """
-    ranges = docs.repartitionByRange("doc_id", "text_hash").withColumn("range", F.spark_partition_id())
-    ranges = staged(ranges, "document-order")
-    here = F.struct("doc_id", "text_hash")
-    after = F.lead(here).over(Window.partitionBy("range").orderBy("doc_id", "text_hash"))
-    firsts = ranges.groupBy("range").agg(F.min(here).alias("first"))
-    links = firsts.withColumn("next_first", F.coalesce(F.lead("first").over(Window.orderBy("range")), F.min("first").over(Window.partitionBy())))
-    out = ranges.withColumn("after", after).join(links.select("range", "next_first"), "range")
-    return out.withColumn("next", F.coalesce("after", "next_first")).drop("after", "next_first", "range")
-
-
 def edited_likeness(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Fingerprint every text and an edited form of it, and compare them.
 
@@ -106,7 +91,9 @@ def edited_likeness(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     # A null key sorts first, as one more key.
     base = docs.select(F.col(key).alias("doc_id"), F.xxhash64(body).alias("text_hash"), body.alias("text"))
     sized = base.groupBy("doc_id", "text_hash").agg(F.max(F.char_length("text")).alias("n"))
-    order = following(sized).select(
+    first = sized.agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))  # one row, which follows the last
+    order = neighbours(sized, ["doc_id", "text_hash"]).join(F.broadcast(first)).withColumn("next", F.coalesce("next", "first"))
+    order = order.select(
         F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), F.floor(F.col("n") / 4).cast("int").alias("quarter"),
         F.col("next.doc_id").alias("next_id"), F.col("next.text_hash").alias("next_hash"))
     is_next = F.col("doc_id").eqNullSafe(F.col("next_id")) & (F.col("text_hash") == F.col("next_hash"))
