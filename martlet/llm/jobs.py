@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import languages, mixing, packing, spots, token_store, web_text
+from martlet.llm import domain_scores, languages, mixing, neighbour_graph, packing, spots, token_store, web_text
 from martlet.llm.common import read_table, word_tokenizer
 from martlet.plans.workspace import run_folder
 
@@ -46,3 +46,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of all web pages."""
     found = web_text.extract(read_table(spark, folder, "pages"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents by how much they read like those labelled as of good quality."""
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return domain_scores.score(read_table(spark, folder, "documents"), good)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, among all others."""
+    rows = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return neighbour_graph.search(rows.where("vec_id % 100 = 0"), rows)
