@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import domain_scores, languages, mixing, neighbour_graph, packing, spots, token_store, web_text
+from martlet.llm import domain_scores, languages, mixing, near_duplicates, neighbour_graph, packing, spots, token_store, web_text
 from martlet.llm.common import read_table, word_tokenizer
 from martlet.plans.workspace import run_folder
 
@@ -58,3 +58,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one, among all others."""
     rows = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
     return neighbour_graph.search(rows.where("vec_id % 100 = 0"), rows)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents that share 85% of their three-word shingles, and mark the one kept of each group."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), words=3, percent=85)
