@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import domain_scores, languages, mixing, near_duplicates, neighbour_graph, packing, spots, token_store, web_text
+from martlet.llm import domain_scores, languages, mixing, near_duplicates, neighbour_graph, packing, repeated_text, spots, token_store, web_text
 from martlet.llm.common import read_table, word_tokenizer
 from martlet.plans.workspace import run_folder
 
@@ -63,3 +63,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents that share 85% of their three-word shingles, and mark the one kept of each group."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), words=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every string of 200 bytes that occurs twice in the documents, and describe what is left."""
+    return repeated_text.removal_digest(repeated_text.remove_repeats(read_table(spark, folder, "documents")))
