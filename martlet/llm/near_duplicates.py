@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.llm.common import mix64, staged
@@ -201,13 +201,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     both = few.withColumn("many", F.lit(None).cast(many.schema["many"].dataType)).unionByName(many.withColumn("few", F.lit(None).cast(few.schema["few"].dataType)))
     groups = both.groupBy("bucket", "i", "j").agg(F.collect_list("few").alias("few"), F.collect_list("many").alias("many")).where("size(few) > 0 AND size(many) > 0")
     left = staged(_close_pairs(groups, differing, percent).distinct(), "close-pairs")
-    # Of each pair of components the closest pair is tried first; once they are joined the others are settled.
-    while left.take(1):
+    # Of each pair of components the closest pairs are tried first; once they are joined the others are
+    # settled. What two rounds leave is tried in full.
+    for most in (1, 32, None):
+        if not left.take(1):
+            break
         of = parts.select(F.col("node").alias("a"), F.col("component").alias("ca"))
         left = left.join(of, "a", "left").join(of.select(F.col("a").alias("b"), F.col("ca").alias("cb")), "b", "left")
         left = left.withColumns({"ca": F.coalesce("ca", "a"), "cb": F.coalesce("cb", "b")}).where("ca != cb")
         left = staged(left, "open-pairs")
-        tried = left.groupBy(F.least("ca", "cb").alias("p"), F.greatest("ca", "cb").alias("q")).agg(F.min(F.struct("bits", "a", "b")).alias("best")).select("best.a", "best.b")
+        tried = left.select("a", "b")
+        if most:
+            place = F.row_number().over(Window.partitionBy(F.least("ca", "cb"), F.greatest("ca", "cb")).orderBy("bits", "a", "b"))
+            tried = left.withColumn("place", place).where(F.col("place") <= most).select("a", "b")
         tried = staged(tried, "tried-pairs")
         parts = components(confirmed(tried).union(parts.select("node", "component")))
         left = staged(left.join(tried, ["a", "b"], "left_anti").select("a", "b", "bits"), "open-pairs")
