@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import bisect
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -144,6 +144,18 @@ def pack(
         last = [(part << 32 | made + i, n < capacity, w) for i, (n, w) in enumerate(zip(size, rest))]
         yield pa.RecordBatch.from_pydict(_rows(last, part), schema=arrow)
 
+    def merger(depth: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        def merged(rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values(["part", "sequence_id", "offset"])
+            part = int(rows["part"].iloc[0]) // merged_at_once
+            keys = [None if pd.isna(k) else int(k) for k in rows["doc_id"]]
+            pieces = map(Piece, keys, rows["start"], rows["doc_tokens"], rows["ids"])
+            full = [(depth << 56 | part << 32 | i, sum(len(p.ids) // 2 for p in w) < capacity, w) for i, w in enumerate(pour(pieces, capacity))]
+            out = _rows(full, part)
+            return pd.DataFrame(out | {"doc_id": pd.array(out["doc_id"], "Int64")})
+
+        return merged
+
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text"))
     level, done = staged(texts.mapInArrow(packed, schema), "packed", compression="zstd"), []
     for depth in range(1, 100):
@@ -154,16 +166,7 @@ def pack(
             done.append(left)
             break
 
-        def merged(rows: pd.DataFrame, depth: int = depth) -> pd.DataFrame:
-            rows = rows.sort_values(["part", "sequence_id", "offset"])
-            part = int(rows["part"].iloc[0]) // merged_at_once
-            keys = [None if pd.isna(k) else int(k) for k in rows["doc_id"]]
-            pieces = map(Piece, keys, rows["start"], rows["doc_tokens"], rows["ids"])
-            full = [(depth << 56 | part << 32 | i, sum(len(p.ids) // 2 for p in w) < capacity, w) for i, w in enumerate(pour(pieces, capacity))]
-            out = _rows(full, part)
-            return pd.DataFrame(out | {"doc_id": pd.array(out["doc_id"], "Int64")})
-
-        level = staged(left.groupBy(F.expr(f"part div {merged_at_once}")).applyInPandas(merged, schema), "packed-rest", compression="zstd")
+        level = staged(left.groupBy(F.expr(f"part div {merged_at_once}")).applyInPandas(merger(depth), schema), "packed-rest", compression="zstd")
     out = done[0]
     for rows in done[1:]:
         out = out.unionByName(rows)

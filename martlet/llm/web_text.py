@@ -6,7 +6,7 @@ the template's: menus, notices, footers. They are deleted, except within an ``ar
 element, where a shared line is a quotation and not furniture. Parts whose markup names them as no text
 (scripts, forms, adverts, reader comments ...) go in any case, as these may differ from page to page.
 
-A null html gives an empty text. Pages without a URL, and the only page of a host, have no neighbour;
+A null html gives an empty text. Pages without a URL or content, and the only page of a host, have no neighbour;
 repeated rows are each returned. If two neighbours without such elements share most of their text, they
 are copies of one article, and nothing of it is deleted.
 """
@@ -120,7 +120,7 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str
 
     base = pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"), F.xxhash64(html, url).alias("row"))
     address = F.regexp_replace(F.col("url"), r"^[a-zA-Z][a-zA-Z0-9+.-]*://", "")
-    places = base.where("url IS NOT NULL").select(
+    places = base.where("url IS NOT NULL AND html != ''").select(
         F.lower(F.regexp_extract(address, r"^[^/?#]*", 0)).alias("host"), F.regexp_extract(address, r"^[^/?#]*([^?#]*)", 1).alias("path"), "page_id", "row").distinct()
     near = neighbours(places, ["host", "path", "page_id", "row"])
     near = near.withColumn("near", F.when(F.col("next.host") == F.col("host"), F.col("next")).when(F.col("previous.host") == F.col("host"), F.col("previous")))
