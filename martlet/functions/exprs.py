@@ -41,9 +41,9 @@ def ts(value) -> Column:
 
 
 def resolve_instant(value=None) -> Column:
-    """``as_of`` as a literal; ``None`` means the current local time, fixed once."""
+    """``as_of`` as a literal; ``None`` means the current time in UTC, fixed once."""
     if value is None:
-        value = _dt.datetime.now().replace(microsecond=0)
+        value = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
     return ts(value)
 
 
@@ -125,11 +125,6 @@ def capped(value: Column, cap=DISCOUNT_CAP) -> Column:
     return F.when(value > F.lit(cap), F.lit(cap)).otherwise(value)
 
 
-def round_half_away(value: Column, scale: int, to: DecimalType) -> Column:
-    """Decimal rounding half away from zero, cast to ``to``."""
-    return F.round(value, scale).cast(to)
-
-
 def exact_ratio(num: Column, den: Column, scale: int, num_scale: int, den_scale: int) -> Column:
     """``num / den`` rounded half away from zero to ``scale`` places, exactly.
 

@@ -103,9 +103,9 @@ def with_long_codes(src: Sources, lines: DataFrame) -> DataFrame:
     )
 
 
-def line_facts(src: Sources) -> DataFrame:
-    """Per distinct line: gross amount, capped rate, net amount and mart promo code."""
-    lines = src.lines.select(
+def line_facts(src: Sources, lines: DataFrame | None = None) -> DataFrame:
+    """Per distinct line (all, or those given): gross amount, capped rate, net amount and mart promo code."""
+    lines = (src.lines if lines is None else lines).select(
         "sales_order_id", "sales_order_detail_id", "product_id", "special_offer_id", "order_qty", "unit_price",
         "unit_price_discount",
     )
@@ -224,24 +224,30 @@ def _order_fact(headers: DataFrame) -> DataFrame:
     )
 
 
-def load_orders(src: Sources, loaded_at=None) -> DataFrame:
+def _rate_or_zero() -> Column:
+    """0 for an order without lines; a rate that does not fit its column stays NULL."""
+    return F.when(F.col("_has_lines"), F.col("promo_rate")).otherwise(F.lit(Decimal(0))).cast(X.RATE)
+
+
+def load_orders(src: Sources, loaded_at=None, where: Column | None = None) -> DataFrame:
     """The mart order fact, one row per current order, before validation.
 
     ``promo_code`` is the dominant code and ``promo_rate`` the weighted rate
     (0 without lines); ``total_due`` is the net total of the lines, without
-    tax or freight, and NULL for an order without lines.
+    tax or freight, and NULL for an order without lines. ``where``, a
+    condition on headers, narrows headers and lines to some orders first.
     """
     at = X.resolve_instant(loaded_at)
-    facts = line_facts(src)
-    h = src.headers.select(
+    facts = line_facts(src, None if where is None else src.lines_of(src.header_candidates(where)))
+    h = (src.headers if where is None else src.headers_where(where)).select(
         "sales_order_id", "customer_id", "order_date", "online_order_flag", "status", "territory_id",
         "ship_to_address_id", "sub_total", "tax_amt", "freight",
     )
-    summary = order_summary(facts).select("sales_order_id", "promo_rate", "net_total", "promo_code")
+    summary = order_summary(facts).select("sales_order_id", "promo_rate", "net_total", "promo_code").withColumn("_has_lines", F.lit(True))
     joined = h.join(summary, "sales_order_id", "left")
     out = _order_fact(with_tax_region(src, joined)).withColumns(
         {
-            "promo_rate": F.coalesce(F.col("promo_rate"), F.lit(Decimal(0))).cast(X.RATE),
+            "promo_rate": _rate_or_zero(),
             "total_due": F.col("net_total"),
             "created_at": at,
             "updated_at": at,
@@ -357,7 +363,8 @@ def stage_orders(src: Sources, start, end, online=None, lines: DataFrame | None
     if lines is None:
         lines = stage_lines(src, start, end, online, end_inclusive)
     summary = _summary(lines, "product_id", "line_amount_full", "disc_rate_capped", "line_amount_net").select(
-        "sales_order_id", "promo_rate", "net_total", F.col("product_id").alias("dominant_product_id")
+        "sales_order_id", "promo_rate", "net_total", F.col("product_id").alias("dominant_product_id"),
+        F.lit(True).alias("_has_lines"),
     )
     h = orders_in_load_window(src, start, end, online, end_inclusive).select(
         "sales_order_id", "customer_id", "order_date", "online_order_flag", "status", "territory_id",
@@ -366,7 +373,7 @@ def stage_orders(src: Sources, start, end, online=None, lines: DataFrame | None
     joined = h.join(summary, "sales_order_id", "left")
     out = _order_fact(with_tax_region(src, joined)).withColumns(
         {
-            "promo_rate": F.coalesce(F.col("promo_rate"), F.lit(Decimal(0))).cast(X.RATE),
+            "promo_rate": _rate_or_zero(),
             "total_due": F.col("net_total"),
         }
     )

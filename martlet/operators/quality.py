@@ -128,18 +128,6 @@ def orphans(child: DataFrame, cols, parent: DataFrame, parent_cols=None) -> Data
     return child.dropna(subset=cols).join(keys, cols, "left_anti")
 
 
-def check_violations(df: DataFrame, rules, keep) -> DataFrame:
-    """One row per input row and broken check, in one scan of ``df``.
-
-    ``keep`` names the columns to carry beside the ``rule`` name.
-    """
-    checks = [r for r in rules if r.kind == "check"]
-    if not checks:
-        return df.select(*keep, F.lit(None).cast("string").alias("rule")).limit(0)
-    names = F.array_compact(F.array(*[F.when(r.breaks(), F.lit(r.name)) for r in checks]))
-    return df.select(*keep, F.explode(names).alias("rule"))
-
-
 def _parents(tables: dict) -> dict:
     return {"customer": tables.get("customer"), "product": tables.get("product"),
             "sales_order": tables.get("sales_order")}
@@ -155,8 +143,11 @@ def _pk_break(df: DataFrame, rule: Rule, flag: str):
 
 
 def _fk_break(df: DataFrame, rule: Rule, parent: DataFrame, flag: str):
-    """Left-joins the parent's distinct keys; a non-NULL key without a parent breaks."""
-    keyed = parent.select(*[F.col(p).alias(c) for p, c in zip(rule.parent_cols, rule.cols)]).distinct()
+    """Left-joins the parent, whose key is unique; a non-NULL key without a parent breaks.
+
+    The parent is joined as it is: an aggregate in between would keep Spark from splitting a hot key.
+    """
+    keyed = parent.select(*[F.col(p).alias(c) for p, c in zip(rule.parent_cols, rule.cols)])
     joined = df.join(keyed.withColumn(flag, F.lit(True)), list(rule.cols), "left")
     present = F.lit(True)
     for c in rule.cols:
@@ -324,7 +315,9 @@ def orphan_order_customers(src: Sources) -> DataFrame:
 def orphan_line_products(src: Sources) -> DataFrame:
     """Product ids on lines with no product row: lines, orders and their total."""
     lines = src.lines.select("sales_order_id", "sales_order_detail_id", "product_id", "line_total")
-    missing = orphans(lines, ["product_id"], src.product)
+    # The few missing ids are found first, so that a product with very many lines never meets in one task.
+    unknown = orphans(lines.select("product_id").distinct(), ["product_id"], src.product)
+    missing = lines.join(unknown, "product_id", "left_semi")
     return missing.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("sales_order_id").alias("orders"),
@@ -338,7 +331,7 @@ def source_extract_validation(spark, folder: str, tables=None) -> DataFrame:
     The schema check compares the file's own schema with the declared one
     (extra columns allowed) from the file footers alone. The counts for all
     tables are one union of whole-table aggregates, run as a single job. A
-    missing file gives ``schema_ok`` false and NULL counts.
+    missing file, or one without its key column, gives ``schema_ok`` false and NULL counts.
     """
     rows = []
     for name in tables or SOURCE_SCHEMAS:
@@ -354,6 +347,9 @@ def source_extract_validation(spark, folder: str, tables=None) -> DataFrame:
         ok = all(have.get(f.name) == f.dataType for f in declared.fields)
         cols = [f.name for f in declared.fields if f.name in have]
         key = declared.fields[0].name
+        if key not in have:
+            rows.append(_missing_table(spark, name))
+            continue
         required = [f.name for f in declared.fields if not f.nullable and f.name in have]
         any_missing = F.lit(False)
         for c in required:

@@ -174,12 +174,14 @@ def top_orders(src: Sources, n: int = 10) -> DataFrame:
     Only orders whose customer row exists. A top-k is planned as a per-task
     bounded heap merged on one task, never a full sort.
     """
+    heads = src.headers.select("sales_order_id", "customer_id", "order_date", "sub_total", "tax_amt", "freight", "total_due")
+    largest = [F.col("total_due").desc(), F.col("sales_order_id").asc()]
+    top = heads.join(src.sales_customer.select("customer_id"), "customer_id", "left_semi").orderBy(*largest).limit(int(n))
+    # Names are looked up for the few orders of the report only.
     prof = _profile(src, "person_first").select("customer_id", "customer_name")
     return (
-        src.headers.select("sales_order_id", "customer_id", "order_date", "sub_total", "tax_amt", "freight", "total_due")
-        .join(prof, "customer_id", "inner")
-        .orderBy(F.col("total_due").desc(), F.col("sales_order_id").asc())
-        .limit(int(n))
+        top.join(prof, "customer_id", "inner")
+        .orderBy(*largest)
         .select(
             "sales_order_id",
             F.to_date("order_date").alias("order_date"),

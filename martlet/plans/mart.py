@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -61,25 +61,29 @@ def _stage(mart: Mart, name: str, df: DataFrame) -> DataFrame:
     return mart.spark.read.parquet(path)
 
 
-def _split(staged: DataFrame, violations: DataFrame, table: str):
-    """Accepted rows, and quarantined rows with their sorted rule names."""
-    keys = list(TABLE_KEYS[table])
-    rules = violations.groupBy(*keys).agg(F.array_sort(F.collect_set("rule")).alias("rules"))
-    accepted = staged.join(rules.select(*keys), keys, "left_anti")
-    quarantined = staged.join(rules, keys, "inner")
-    return accepted, quarantined
+# Columns an order must have beside what the rules ask; a rate too large for its column is NULL.
+REQUIRED = {"sales_order": ("promo_rate",)}
 
 
 def _write_checked(mart: Mart, table: str, staged: DataFrame, parents: dict, on_error: str) -> None:
-    violations = quality.table_violations(staged, table, parents)
-    if on_error == "fail":
-        if not violations.isEmpty():
-            raise RuleViolationError(f"{table}: rows break the mart rules")
-        W.write_version(staged, mart.path(table), sort_within=list(TABLE_KEYS[table]))
-        return
-    accepted, quarantined = _split(staged, violations, table)
+    """Write the rows that break no rule, and the others with their rules to the quarantine.
+
+    Rules are evaluated once: the rows are written with the names of the rules they break, and both
+    tables are filters on that.
+    """
+    rules = [r for r in MART_RULES if r.table == table]
+    flagged = quality.flag_violations(staged, rules, parents)
+    missing = [F.when(F.col(c).isNull(), F.lit(f"{c}_missing")) for c in REQUIRED.get(table, ())]
+    if missing:
+        flagged = flagged.withColumn("rules", F.concat("rules", F.array_compact(F.array(*missing))))
+    flagged = _stage(mart, f"{table}_flagged", flagged.withColumn("rules", F.array_sort("rules")))
+    broken = flagged.filter(F.size("rules") > 0)
+    if on_error == "fail" and not broken.isEmpty():
+        raise RuleViolationError(f"{table}: rows break the mart rules")
+    accepted = flagged.filter(F.size("rules") == 0).drop("rules")
     W.write_version(accepted, mart.path(table), sort_within=list(TABLE_KEYS[table]))
-    W.write_version(quarantined, mart.path(f"{table}_quarantine"))
+    if on_error != "fail":
+        W.write_version(broken, mart.path(f"{table}_quarantine"))
 
 
 def build_sales_mart(src: Sources, target: str, loaded_at=None, on_error: str = "quarantine") -> DataFrame:
@@ -155,7 +159,8 @@ def reconcile_totals(orders: DataFrame, lines: DataFrame, tolerance=Decimal("0.0
     ``tolerance`` are kept, largest first (ties by id), ``limit`` rows.
     """
     sums = lines.groupBy("sales_order_id").agg(F.sum("line_amount").cast(X.LINE_AMOUNT).alias("lines_total_due"))
-    delta = (F.col("header_total_due") - F.col("lines_total_due")).cast(X.LINE_AMOUNT)
+    seven = "decimal(30,7)"  # subtracting wider decimals would round the result to six places
+    delta = (F.col("header_total_due").cast(seven) - F.col("lines_total_due").cast(seven)).cast(X.LINE_AMOUNT)
     out = (
         orders.select("sales_order_id", F.col("total_due").alias("header_total_due"))
         .join(sums, "sales_order_id", "inner")
@@ -213,19 +218,17 @@ def disable_rule(mart: Mart, rule: str, table: str = "sales_order_line") -> None
     _set_state(mart, rule, table, True, True)
 
 
-def count_violations(mart: Mart, rule_name: str, table: str | None = None) -> int:
-    r = find_rule(rule_name, table)
-    return quality.rule_violations(r, mart.tables()).count()
-
-
 def revalidate_rule(mart: Mart, rule_name: str, table: str | None = None) -> DataFrame:
-    """Check existing rows against one rule: violations and whether it may be enabled."""
+    """Check existing rows against one rule: violations and whether it may be enabled.
+
+    A rule that rows break is left disabled and not trusted.
+    """
     r = find_rule(rule_name, table)
-    n = quality.rule_violations(r, mart.tables()).agg(F.count(F.lit(1)).alias("violations"))
-    return n.select(
-        F.lit(r.name).alias("rule"), F.lit(r.table).alias("table_name"),
-        F.col("violations"), (F.col("violations") == 0).alias("enable_ok"),
-    )
+    n = quality.rule_violations(r, mart.tables()).count()
+    if n:
+        _set_state(mart, r.name, r.table, True, True)
+    return mart.spark.createDataFrame(
+        [(r.name, r.table, n, n == 0)], "rule string, table_name string, violations bigint, enable_ok boolean")
 
 
 def enable_rule(mart: Mart, rule_name: str, table: str | None = None) -> bool:
@@ -234,8 +237,6 @@ def enable_rule(mart: Mart, rule_name: str, table: str | None = None) -> bool:
     ok = revalidate_rule(mart, r.name, r.table).first()["enable_ok"]
     if ok:
         _set_state(mart, r.name, r.table, False, False)
-    else:
-        _set_state(mart, r.name, r.table, True, True)
     return bool(ok)
 
 
@@ -297,9 +298,11 @@ def checked_append_lines(mart: Mart, batch: DataFrame, disabled=None, loaded_at=
     rules = set(disabled) | {"pk"}
     v = quality.table_violations(b, "sales_order_line", parents, disabled=rules)
     if "pk" not in set(disabled):
-        both = existing.select(*keys).unionByName(b.select(*keys))
-        dup = quality.key_violations(both, keys).select(*keys).join(b.select(*keys), keys, "left_semi")
-        v = v.unionByName(dup.withColumn("rule", F.lit("pk")))
+        # Only existing rows with a key of the batch matter; one violation per offending batch row.
+        held = existing.select(*keys).join(b.select(*keys), keys, "left_semi").distinct().withColumn("_held", F.lit(True))
+        counted = b.select(*keys).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+        broken = F.col("_held").isNotNull() | (F.col("_n") > 1) | F.col(keys[0]).isNull() | F.col(keys[1]).isNull()
+        v = v.unionByName(counted.join(held, keys, "left").filter(broken).select(*keys, F.lit("pk").alias("rule")))
     violations = v.count()
     accepted = violations == 0
     if accepted:
@@ -346,9 +349,10 @@ def merge_window_into_mart(mart: Mart, src: Sources, start, end, loaded_at=None)
     The merged table is written as a new version; merging the same window
     again gives the same rows.
     """
+    quality.require_valid_sources(src.spark, src.folder, BUILD_SOURCES)
     at = X.resolve_instant(loaded_at)
-    batch = facts.load_orders(src, at).filter(
-        (F.col("order_date") >= X.ts(start)) & (F.col("order_date") < X.ts(end)))
+    window = (F.col("order_date") >= X.ts(start)) & (F.col("order_date") < X.ts(end))
+    batch = _stage(mart, "merge_window", facts.load_orders(src, at, window))
     merged = merge_orders(mart.table("sales_order"), batch, at)
     path = W.write_version(merged, mart.path("sales_order"), sort_within=["sales_order_id"])
     return mart.spark.read.parquet(path)

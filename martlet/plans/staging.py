@@ -13,7 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.operators import facts
+from martlet.operators import facts, quality
+from martlet.plans.mart import BUILD_SOURCES
 from martlet.sinks import writers as W
 from martlet.sources.tables import Sources
 
@@ -31,6 +32,7 @@ def windowed_mart_load(src: Sources, target: str, start, end, online=True, as_of
     the written tables.
     """
     spark = src.spark
+    quality.require_valid_sources(spark, src.folder, BUILD_SOURCES)
     W.write_version(facts.stage_customers(src, start, end, online), f"{target}/stage_customers")
     W.write_version(facts.stage_products(src, as_of), f"{target}/stage_products")
     lines = facts.stage_lines(src, start, end, online).persist(StorageLevel.MEMORY_AND_DISK)
@@ -81,6 +83,7 @@ def restartable_daily_load(src: Sources, target: str, first_day, last_day, onlin
     a redone day replaces its rows. ``stop_after`` (a number of days) stops
     the run early, as a crash would. Returns the table as of the recorded days.
     """
+    quality.require_valid_sources(src.spark, src.folder, BUILD_SOURCES)
     spark = src.spark
     done = _completed_days(spark, target)
     pending = [d for d in _days(first_day, last_day) if d.isoformat() not in done]

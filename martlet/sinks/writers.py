@@ -148,4 +148,4 @@ def write_by_month(df: DataFrame, table_dir: str, date_col: str, sort_cols, mont
     monthly = df.withColumn(month_col, F.trunc(F.col(date_col), "month"))
     n = int(monthly.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid = monthly.repartitionByRange(n, month_col, *sort_cols)
-    return write_version(laid, table_dir, partition_by=[month_col], sort_within=list(sort_cols))
+    return write_version(laid, table_dir, partition_by=[month_col], sort_within=[month_col, *sort_cols])

@@ -101,20 +101,13 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "product_category": _schema("product_category_id int, name str, modified_date ts"),
 }
 
-# Lookups of a fixed size that never grow with the data; safe to broadcast.
-FIXED_LOOKUPS = frozenset(
-    {"sales_territory", "special_offer", "product_category", "product_subcategory", "state_province"}
-)
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One source table; fixed lookups come back marked for broadcast."""
-    df = spark.read.parquet(table_path(folder, name))
-    return F.broadcast(df) if name in FIXED_LOOKUPS else df
+    """One source table."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 @dataclass
@@ -178,14 +171,15 @@ class Sources:
         return current_order_headers(raw.join(ids, "sales_order_id", "left_semi")).filter(cond)
 
     def header_candidates(self, cond: Column) -> DataFrame:
-        """Order and customer ids of the raw header rows satisfying ``cond``.
+        """Order and customer ids of the raw (or maintained) header rows satisfying ``cond``.
 
         A superset of the orders of ``headers_where(cond)`` and of their
         customers, read by one scan with ``cond`` pushed to Parquet. Narrowing
         other tables to it before joining them to the exact orders is exact
         and costs no pass over the whole header table.
         """
-        return self.table("sales_order_header").filter(cond).select("sales_order_id", "customer_id")
+        heads = self.table("sales_order_header") if self.current_headers is None else self.current_headers
+        return heads.filter(cond).select("sales_order_id", "customer_id")
 
     def lines_of(self, orders: DataFrame) -> DataFrame:
         """Distinct lines of the orders in ``orders`` (by ``sales_order_id``).
@@ -216,7 +210,3 @@ def read_sources(spark: SparkSession, folder: str, current_headers: str | DataFr
     if isinstance(current_headers, str):
         current_headers = spark.read.parquet(current_headers)
     return Sources(spark, folder, current_headers)
-
-
-def type_name(t: DataType) -> str:
-    return t.simpleString()
