@@ -1,111 +1,181 @@
 """Scoring documents by cross-entropy difference between two n-gram models.
 
 A target model learns from chosen documents (say, those rated good), a background model from the whole
-corpus. Both are word-pair models over one shared vocabulary with the same smoothing, and background
-counts are scaled to the size of the target's, so that smoothing weighs the same in both. A document's
-score is its mean loss per word under the target model less that under the background model: the lower,
-the more it reads like the target.
-
-Word counts and pair counts come from all documents and every word of them. What a task must hold is
-bounded by ``vocabulary``: the most frequent words, all others counting as one unknown word. A null or
-blank text has no words and scores 0. Repeated rows count, and are scored, as often as they occur.
+corpus. Both are word-pair models that back off to single words, over one shared vocabulary, every word of
+the corpus, and with the same smoothing; background counts are scaled to the size of the target's, so that
+smoothing weighs the same in both. A document's score is its mean loss per word under the target model less
+that under the background model: the lower, the more it reads like the target.
+
+Each document is scored by what the models know from all other documents, as its own rare words would
+otherwise decide its score. Counts cover every word and word pair of every document. They stay in Spark:
+documents are numbered in blocks of bounded size, each block sends the counts of its distinct words and pairs
+to the tasks that add them up, and gets back the totals of just those.
+
+A null or blank text has no words and scores 0. Repeated rows count, and are scored, as often as they occur.
+Without any target document, all scores are 0.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-VOCABULARY = 1000
-PRIOR = 50.0
-HELD_WORDS = 500_000
+from martlet.llm.common import mix64, staged
+from martlet.llm.near_duplicates import WordHashes
 
+PRIOR = 200.0  # words' worth of trust in single words against pairs
+DISCOUNT = 0.75  # taken off every pair count, so that pairs seen once say little
+BLOCK_WORDS = 1_500_000  # words that a task numbers, and later scores, together
+SHARD_GRAMS = 16_000_000  # words and pairs, at most, that a task adds up together
+MARK = np.uint64(0)  # stands between documents: before their first word and after their last
+HELD_WORDS = 400_000
 
-def _words(text: bytes | None) -> list[bytes]:
-    return (text or b"").lower().split()
 
+def numbered_blocks(texts: DataFrame, block_words: int) -> DataFrame:
+    """Blocks of (doc_id, text) rows: their keys and numbers of words, distinct word hashes, and each word's place among these.
 
-def frequent_words(texts: DataFrame, limit: int) -> list[bytes]:
-    """The most frequent words of all texts, ties in byte order."""
+    A document's words are followed by ``MARK``; a document without words has neither.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, block = WordHashes(), TaskContext.get().partitionId() << 32
+        keys: list[pa.Scalar] = []
+        words: list[np.ndarray] = []
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
+        def numbered(kind: pa.DataType) -> pa.RecordBatch:
+            seen, places = np.unique(np.concatenate(words), return_inverse=True)
+            return pa.RecordBatch.from_pydict({
+                "block": pa.array([block]), "keys": pa.array([keys], pa.list_(kind)),
+                "sizes": pa.array([[max(len(w) - 1, 0) for w in words]], pa.list_(pa.int64())),
+                "seen": pa.array([seen.tobytes()]), "places": pa.array([places.astype(np.uint32).tobytes()])})
+
+        held, kind = 0, None
         for batch in batches:
-            for text in batch["text"]:
-                counts.update(_words(text.as_py()))
-                if len(counts) > HELD_WORDS:
-                    yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
-                    counts.clear()
-        yield pa.RecordBatch.from_pydict({"word": pa.array(counts, pa.binary()), "n": pa.array(counts.values(), pa.int64())})
+            kind = batch["doc_id"].type
+            for key, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                split = (text.as_py() or b"").lower().split()
+                if len(hashes) > HELD_WORDS:
+                    hashes.clear()
+                keys.append(key)
+                words.append(np.array([*map(hashes.__getitem__, split), MARK] if split else [], np.uint64))
+                held += len(split)
+                if held >= block_words:
+                    yield numbered(kind)
+                    keys, words, held, block = [], [], 0, block + 1
+        if keys:
+            yield numbered(kind)
+
+    key = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(number, f"block long, keys array<{key}>, sizes array<long>, seen binary, places binary")
+
+
+class Block:
+    """One block's words and pairs of neighbouring words, both called grams, and how often each occurs.
+
+    ``word`` and ``pair`` give per word the place of itself, and of its pair with the word before it, in ``grams``.
+    """
+
+    def __init__(self, row: dict):
+        self.sizes = np.array(row["sizes"], np.int64)
+        words = np.frombuffer(row["seen"], np.uint64)[np.frombuffer(row["places"], np.uint32)]
+        pairs = mix64(mix64(np.roll(words, 1) + np.uint64(1)) + words)
+        self.grams, at = np.unique(np.concatenate((words, pairs)), return_inverse=True)
+        self.word, self.pair = at[:len(words)], at[len(words):]
+        self.document = np.repeat(np.arange(len(self.sizes)), self.sizes + (self.sizes > 0))
+        chosen = np.zeros(len(self.sizes), bool)
+        chosen[row["chosen"] or []] = True
+        self.chosen = chosen[self.document]
+
+    def counts(self, words: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """How often each gram occurs at the given words."""
+        return sum(np.bincount(at[words], minlength=len(self.grams)) for at in (self.word, self.pair)).astype(np.uint32)
+
+    def own(self, places: np.ndarray) -> np.ndarray:
+        """Per word, how often its own document holds the gram at that place."""
+        _, at, n = np.unique(self.document * len(self.grams) + places, return_inverse=True, return_counts=True)
+        return n[at]
 
-    counted = texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r["word"]) for r in counted.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    def cuts(self, shards: int) -> np.ndarray:
+        """Where the grams of each shard, an equal range of hashes, start and end."""
+        edges = np.array([(i << 64) // shards for i in range(shards)], np.uint64)
+        return np.append(np.searchsorted(self.grams, edges), len(self.grams))
 
 
-def _ids(text: bytes | None, known: dict[bytes, int]) -> np.ndarray:
-    """Word numbers of a text after a leading 0, which stands for its start and for unknown words."""
-    words = _words(text)
-    return np.fromiter((known.get(w, 0) for w in (b"", *words)), np.int64, len(words) + 1)
+def add_up(pieces: pa.Table) -> pa.Table:
+    """The counts of one shard's pieces, each replaced by the total over all pieces."""
+    grams, *counts = (np.frombuffer(b"".join(pieces[c].to_pylist()), kind) for c, kind in (("grams", np.uint64), ("everywhere", np.uint32), ("target", np.uint32)))
+    _, at = np.unique(grams, return_inverse=True)
+    ends = np.cumsum([len(x) // 8 for x in pieces["grams"].to_pylist()])[:-1]
+    totals = ([x.tobytes() for x in np.split(np.bincount(at, n)[at].astype(np.float32), ends)] for n in counts)
+    return pa.table({"block": pieces["block"], "shard": pieces["shard"], **dict(zip(("everywhere", "target"), totals))})
 
 
-def losses(pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Loss in bits of each word after each word, from pair and word counts: pair shares smoothed by word shares."""
-    single = (words + 1) / (words.sum() + len(words))
-    after = pairs.sum(axis=1, keepdims=True)
-    return -np.log2((pairs + PRIOR * single) / (after + PRIOR)).astype(np.float32)
+def losses(pair: np.ndarray, before: np.ndarray, word: np.ndarray, size: float, vocabulary: int) -> np.ndarray:
+    """Loss in bits of words after the words before them: discounted pair counts, smoothed by word counts plus one."""
+    single = (word + 1) / (size + vocabulary)
+    return -np.log2((np.maximum(pair - DISCOUNT, 0) + PRIOR * single) / (before + PRIOR))
 
 
-def score(docs: DataFrame, target_keys: DataFrame, vocabulary: int = VOCABULARY, key: str = "doc_id", text: str = "text") -> DataFrame:
+def vocabulary_size(blocks: DataFrame) -> int:
+    """About how many distinct words all blocks hold together."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for seen in batch["seen"]:
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(seen.as_py(), np.int64))], ["word"])
+
+    return blocks.select("seen").mapInArrow(words, "word long").agg(F.approx_count_distinct("word", 0.01)).first()[0]
+
+
+def score(docs: DataFrame, target_keys: DataFrame, key: str = "doc_id", text: str = "text", block_words: int = BLOCK_WORDS) -> DataFrame:
     """Per document: doc_id, n_words, target_loss and background_loss (bits a word), and their difference as score.
 
     ``target_keys`` has one column with the keys of the target documents.
     """
     texts = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    known = {w: i for i, w in enumerate(frequent_words(texts, vocabulary), 1)}
-    width = len(known) + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, width * width), np.int64)
+    blocks = staged(numbered_blocks(texts, block_words), "numbered-words", compression="zstd")
+    targets = target_keys.select(F.col(target_keys.columns[0]).alias("doc_id")).distinct()
+    placed = blocks.select("block", "sizes", F.posexplode("keys").alias("at", "doc_id")).withColumn("size", F.element_at("sizes", F.col("at") + 1))
+    chosen = staged(placed.join(targets, "doc_id", "left_semi").select("block", "at", "size"), "target-documents")
+    words = F.sum(F.when(F.col("size") > 0, F.col("size") + 1))
+    everywhere, target = (float(t.agg(words).first()[0] or 0) for t in (placed, chosen))
+    shards = int(2 * everywhere // SHARD_GRAMS) + 1
+    scale, vocabulary = target / max(everywhere, 1), vocabulary_size(blocks)
+    marked = blocks.join(chosen.groupBy("block").agg(F.collect_list("at").alias("chosen")), "block", "left")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                block = Block(row)
+                columns, cuts = (block.grams, block.counts(), block.counts(block.chosen)), block.cuts(shards)
+                for shard in np.flatnonzero(np.diff(cuts)).tolist():
+                    part = [pa.array([c[cuts[shard]:cuts[shard + 1]].tobytes()]) for c in columns]
+                    yield pa.RecordBatch.from_arrays([pa.array([row["block"]]), pa.array([shard]), *part], ["block", "shard", "grams", "everywhere", "target"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, chosen in zip(batch["text"], batch["chosen"]):
-                ids = _ids(text.as_py(), known)
-                at, n = np.unique(ids[:-1] * width + ids[1:], return_counts=True)
-                counts[0, at] += n
-                if chosen.as_py():
-                    counts[1, at] += n
-        at = np.flatnonzero(counts[0])
-        yield pa.RecordBatch.from_pydict({"pair": at, "everywhere": counts[0, at], "target": counts[1, at]})
-
-    chosen = target_keys.select(F.col(target_keys.columns[0]).alias("doc_id")).distinct().withColumn("chosen", F.lit(True))
-    marked = texts.join(chosen, "doc_id", "left").select("text", F.coalesce("chosen", F.lit(False)).alias("chosen"))
-    counted = marked.mapInArrow(count, "pair long, everywhere long, target long").groupBy("pair").agg(F.sum("everywhere").alias("everywhere"), F.sum("target").alias("target"))
-    table = counted.toArrow()  # at most (vocabulary + 1) squared rows
-    models = []
-    for column in ("target", "everywhere"):
-        pairs = np.zeros(width * width)
-        pairs[table["pair"].to_numpy()] = table[column].to_numpy()
-        models.append(pairs.reshape(width, width))
-    target, background = models
-    background *= target.sum() / max(background.sum(), 1)
-    bits = np.stack([losses(m, m.sum(axis=0)).ravel() for m in (target, background)])
-    shared = docs.sparkSession.sparkContext.broadcast((known, bits))
-
-    @F.pandas_udf("n_words long, target_loss double, background_loss double")
-    def read(texts: pd.Series) -> pd.DataFrame:
-        known, bits = shared.value
-        out = []
-        for text in texts:
-            ids = _ids(text, known)
-            n = len(ids) - 1
-            total = bits[:, ids[:-1] * width + ids[1:]].sum(axis=1, dtype=np.float64)
-            out.append((n, *(total / max(n, 1)).tolist()))
-        return pd.DataFrame(out, columns=["n_words", "target_loss", "background_loss"])
-
-    scored = texts.select("doc_id", read("text").alias("r")).select("doc_id", "r.*")
-    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                block, parts = Block(row), row["totals"] or []
+                loss = []
+                places = (block.pair, np.roll(block.word, 1), block.word)
+                own = [block.own(at) for at in places]
+                counts = [np.frombuffer(b"".join(p[c] for p in parts), np.float32).astype(np.float64) for c in ("everywhere", "target")]
+                for total, counted, by in ((counts[1], block.chosen, 1.0), (counts[0], 1, scale)):
+                    pair, before, word = (np.maximum(total[at] - n * counted, 0) * by for at, n in zip(places, own))
+                    bits = np.bincount(block.document, losses(pair, before, word, target, vocabulary), len(block.sizes))
+                    loss.append(bits / np.maximum(block.sizes, 1))
+                yield pa.RecordBatch.from_arrays([batch["keys"].slice(i, 1).flatten(), pa.array(block.sizes), *map(pa.array, loss)], ["doc_id", "n_words", "target_loss", "background_loss"])
+
+    pieces = marked.select("block", "sizes", "seen", "places", "chosen").mapInArrow(cut, "block long, shard long, grams binary, everywhere binary, target binary")
+    totals = pieces.groupBy("shard").applyInArrow(add_up, "block long, shard long, everywhere binary, target binary")
+    totals = totals.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("shard", "everywhere", "target"))).alias("totals"))
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    scored = marked.join(totals, "block", "left").mapInArrow(read, f"doc_id {kind}, n_words long, target_loss double, background_loss double")
+    return scored.withColumn("score", F.when(F.lit(target > 0), F.col("target_loss") - F.col("background_loss")).otherwise(0.0))

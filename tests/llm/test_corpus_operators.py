@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -227,6 +228,34 @@ def test_quality_scores_part_good_from_bad(spark):
     assert max(got[i] for i in range(101, 200, 2)) < min(got[i] for i in range(100, 200, 2)) and got[500] == got[501] == 0
 
 
+@pytest.mark.parametrize(("block", "shard"), [(10**6, 10**7), (300, 2000)])
+def test_scores_match_counts_of_the_other_documents(docs, rows, spark, monkeypatch, block, shard):
+    monkeypatch.setattr(domain_scores, "SHARD_GRAMS", shard)
+    chosen = {r[0] for r in rows if r[0] is not None and r[0] % 2}
+    texts = [(r[0], (r[1] or "").lower().split()) for r in rows]
+    pairs = [(key, Counter(zip(["", *w], [*w, ""])) if w else Counter(), Counter([*w, ""]) if w else Counter()) for key, w in texts]
+
+    def summed(keep) -> tuple[Counter, Counter]:
+        return tuple(sum((p[i] for p in pairs if keep(p[0])), Counter()) for i in (1, 2))
+
+    target, everywhere = summed(lambda k: k in chosen), summed(lambda k: True)
+    size, scale = target[1].total(), target[1].total() / everywhere[1].total()
+    want = []
+    for key, own_pairs, own_words in pairs:
+        loss = []
+        for (two, one), counted, by in ((target, key in chosen, 1), (everywhere, 1, scale)):
+            total = 0.0
+            for (a, b), n in own_pairs.items():
+                pair, before, word = (by * (all_ - counted * own) for all_, own in ((two[a, b], own_pairs[a, b]), (one[a], own_words[a]), (one[b], own_words[b])))
+                total += n * domain_scores.losses(np.array([pair]), before, word, size, len(everywhere[1]))[0]
+            loss.append(total / max(own_words.total() - 1, 1))
+        want.append((-1 if key is None else key, max(own_words.total() - 1, 0), loss[0] - loss[1]))
+    scored = domain_scores.score(docs, spark.createDataFrame([(k,) for k in chosen], "doc_id long"), block_words=block)
+    got = sorted((-1 if r.doc_id is None else r.doc_id, r.n_words, r.score) for r in scored.collect())
+    assert [g[:2] for g in got] == [w[:2] for w in sorted(want)]
+    assert [g[2] for g in got] == pytest.approx([w[2] for w in sorted(want)], abs=0.01)
+
+
 def test_page_texts(spark):
     def page(body: str) -> str:
         return f"<html><head><title>t</title><script>var a='</p><p>no';</script></head><body><div>Home | News</div>{body}<p>Terms apply</p></body></html>"
