@@ -30,12 +30,22 @@ from martlet.llm.near_duplicates import WordHashes
 
 PRIOR = 200.0  # words' worth of trust in single words against pairs
 DISCOUNT = 0.75  # taken off every pair count, so that pairs seen once say little
-BLOCK_WORDS = 1_500_000  # words that a task numbers, and later scores, together
-SHARD_GRAMS = 16_000_000  # words and pairs, at most, that a task adds up together
+BLOCK_WORDS = 500_000  # words that a task numbers, and later scores, together
+SHARD_GRAMS = 3_000_000  # words and pairs, at most, that a task adds up together
 MARK = np.uint64(0)  # stands between documents: before their first word and after their last
 HELD_WORDS = 400_000
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, all lowest bytes first: runs of equal high bytes then compress to almost nothing."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpacked(raw: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``packed`` wrote."""
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def numbered_blocks(texts: DataFrame, block_words: int) -> DataFrame:
     """Blocks of (doc_id, text) rows: their keys and numbers of words, distinct word hashes, and each word's place among these.
 
@@ -52,7 +62,7 @@ def numbered_blocks(texts: DataFrame, block_words: int) -> DataFrame:
             return pa.RecordBatch.from_pydict({
                 "block": pa.array([block]), "keys": pa.array([keys], pa.list_(kind)),
                 "sizes": pa.array([[max(len(w) - 1, 0) for w in words]], pa.list_(pa.int64())),
-                "seen": pa.array([seen.tobytes()]), "places": pa.array([places.astype(np.uint32).tobytes()])})
+                "seen": pa.array([seen.tobytes()]), "places": pa.array([packed(places.astype(np.uint32))])})
 
         held, kind = 0, None
         for batch in batches:
@@ -82,7 +92,7 @@ class Block:
 
     def __init__(self, row: dict):
         self.sizes = np.array(row["sizes"], np.int64)
-        words = np.frombuffer(row["seen"], np.uint64)[np.frombuffer(row["places"], np.uint32)]
+        words = np.frombuffer(row["seen"], np.uint64)[unpacked(row["places"], np.uint32)]
         pairs = mix64(mix64(np.roll(words, 1) + np.uint64(1)) + words)
         self.grams, at = np.unique(np.concatenate((words, pairs)), return_inverse=True)
         self.word, self.pair = at[:len(words)], at[len(words):]
@@ -108,11 +118,15 @@ class Block:
 
 def add_up(pieces: pa.Table) -> pa.Table:
     """The counts of one shard's pieces, each replaced by the total over all pieces."""
-    grams, *counts = (np.frombuffer(b"".join(pieces[c].to_pylist()), kind) for c, kind in (("grams", np.uint64), ("everywhere", np.uint32), ("target", np.uint32)))
-    _, at = np.unique(grams, return_inverse=True)
-    ends = np.cumsum([len(x) // 8 for x in pieces["grams"].to_pylist()])[:-1]
-    totals = ([x.tobytes() for x in np.split(np.bincount(at, n)[at].astype(np.float32), ends)] for n in counts)
-    return pa.table({"block": pieces["block"], "shard": pieces["shard"], **dict(zip(("everywhere", "target"), totals))})
+    grams = [unpacked(x.as_py(), np.uint64) for x in pieces["grams"]]
+    ends = np.cumsum([len(x) for x in grams])[:-1]
+    _, at = np.unique(np.concatenate(grams), return_inverse=True)
+    out = {"block": pieces["block"], "shard": pieces["shard"]}
+    for name in ("everywhere", "target"):
+        counts = np.concatenate([unpacked(x.as_py(), np.uint32) for x in pieces[name]])
+        totals = np.bincount(at, counts)[at].astype(np.int64)
+        out[name] = pa.array([packed(x) for x in np.split(totals, ends)], pa.binary())
+    return pa.table(out)
 
 
 def losses(pair: np.ndarray, before: np.ndarray, word: np.ndarray, size: float, vocabulary: int) -> np.ndarray:
@@ -155,7 +169,7 @@ def score(docs: DataFrame, target_keys: DataFrame, key: str = "doc_id", text: st
                 block = Block(row)
                 columns, cuts = (block.grams, block.counts(), block.counts(block.chosen)), block.cuts(shards)
                 for shard in np.flatnonzero(np.diff(cuts)).tolist():
-                    part = [pa.array([c[cuts[shard]:cuts[shard + 1]].tobytes()]) for c in columns]
+                    part = [pa.array([packed(c[cuts[shard]:cuts[shard + 1]])]) for c in columns]
                     yield pa.RecordBatch.from_arrays([pa.array([row["block"]]), pa.array([shard]), *part], ["block", "shard", "grams", "everywhere", "target"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +180,7 @@ def score(docs: DataFrame, target_keys: DataFrame, key: str = "doc_id", text: st
                 loss = []
                 places = (block.pair, np.roll(block.word, 1), block.word)
                 own = [block.own(at) for at in places]
-                counts = [np.frombuffer(b"".join(p[c] for p in parts), np.float32).astype(np.float64) for c in ("everywhere", "target")]
+                counts = [np.concatenate([unpacked(p[c], np.int64) for p in parts] or [np.zeros(0, np.int64)]) for c in ("everywhere", "target")]
                 for total, counted, by in ((counts[1], block.chosen, 1.0), (counts[0], 1, scale)):
                     pair, before, word = (np.maximum(total[at] - n * counted, 0) * by for at, n in zip(places, own))
                     bits = np.bincount(block.document, losses(pair, before, word, target, vocabulary), len(block.sizes))
