@@ -30,10 +30,11 @@ from martlet.llm.near_duplicates import WordHashes
 
 PRIOR = 200.0  # words' worth of trust in single words against pairs
 DISCOUNT = 0.75  # taken off every pair count, so that pairs seen once say little
-BLOCK_WORDS = 500_000  # words that a task numbers, and later scores, together
+BLOCK_WORDS = 450_000  # words that a task numbers, and later scores, together
 SHARD_GRAMS = 3_000_000  # words and pairs, at most, that a task adds up together
 MARK = np.uint64(0)  # stands between documents: before their first word and after their last
 HELD_WORDS = 400_000
+SPARE = np.uint64(16)  # bits cut off 64-bit hashes; 48 tell grams apart at a quarter less to shuffle
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -62,7 +63,7 @@ def numbered_blocks(texts: DataFrame, block_words: int) -> DataFrame:
             return pa.RecordBatch.from_pydict({
                 "block": pa.array([block]), "keys": pa.array([keys], pa.list_(kind)),
                 "sizes": pa.array([[max(len(w) - 1, 0) for w in words]], pa.list_(pa.int64())),
-                "seen": pa.array([seen.tobytes()]), "places": pa.array([packed(places.astype(np.uint32))])})
+                "seen": pa.array([packed(seen)]), "places": pa.array([packed(places.astype(np.uint32))])})
 
         held, kind = 0, None
         for batch in batches:
@@ -72,7 +73,7 @@ def numbered_blocks(texts: DataFrame, block_words: int) -> DataFrame:
                 if len(hashes) > HELD_WORDS:
                     hashes.clear()
                 keys.append(key)
-                words.append(np.array([*map(hashes.__getitem__, split), MARK] if split else [], np.uint64))
+                words.append(np.array([*map(hashes.__getitem__, split), MARK] if split else [], np.uint64) >> SPARE)
                 held += len(split)
                 if held >= block_words:
                     yield numbered(kind)
@@ -92,8 +93,8 @@ class Block:
 
     def __init__(self, row: dict):
         self.sizes = np.array(row["sizes"], np.int64)
-        words = np.frombuffer(row["seen"], np.uint64)[unpacked(row["places"], np.uint32)]
-        pairs = mix64(mix64(np.roll(words, 1) + np.uint64(1)) + words)
+        words = unpacked(row["seen"], np.uint64)[unpacked(row["places"], np.uint32)]
+        pairs = mix64(mix64(np.roll(words, 1) + np.uint64(1)) + words) >> SPARE
         self.grams, at = np.unique(np.concatenate((words, pairs)), return_inverse=True)
         self.word, self.pair = at[:len(words)], at[len(words):]
         self.document = np.repeat(np.arange(len(self.sizes)), self.sizes + (self.sizes > 0))
@@ -112,7 +113,7 @@ class Block:
 
     def cuts(self, shards: int) -> np.ndarray:
         """Where the grams of each shard, an equal range of hashes, start and end."""
-        edges = np.array([(i << 64) // shards for i in range(shards)], np.uint64)
+        edges = np.array([(i << 48) // shards for i in range(shards)], np.uint64)
         return np.append(np.searchsorted(self.grams, edges), len(self.grams))
 
 
@@ -141,7 +142,7 @@ def vocabulary_size(blocks: DataFrame) -> int:
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for seen in batch["seen"]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(seen.as_py(), np.int64))], ["word"])
+                yield pa.RecordBatch.from_arrays([pa.array(unpacked(seen.as_py(), np.int64))], ["word"])
 
     return blocks.select("seen").mapInArrow(words, "word long").agg(F.approx_count_distinct("word", 0.01)).first()[0]
 
