@@ -2,8 +2,11 @@
 
 Equal vectors are one node. A first rough graph links the nodes that are closest to the same few pivots;
 each round then compares the neighbours of every node with one another, as these are likely neighbours
-themselves, and keeps the best links. A query walks the graph greedily from its nearest pivots: it looks
-at the neighbours of the best nodes found until none of them leads to a better one.
+themselves, and keeps the best links. The same is done on ever sparser levels, each with a quarter of the
+nodes of the one below. Near copies that link only to one another below are few on some level, and there
+their links lead to other groups. A query walks all these links greedily from its nearest pivots and from
+the node with its own vector, if there is one: it looks at the neighbours of the best nodes found until
+none of them leads to a better one.
 
 Vectors that are null, all zero, hold a null or a non-finite number, or differ in length from most take
 no part, neither as queries nor as results. Distances in results are exact Euclidean distances in double
@@ -12,6 +15,7 @@ precision; ties go to the smaller id. Pivots are the only sample: ``pivots`` vec
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +31,7 @@ ROUNDS = 3
 PIVOTS = 256
 BEAM = 256
 GROUP = 512
+SPARSER = 4  # nodes of a level for each node of the next
 
 
 def usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -51,7 +56,7 @@ def _links(ids: np.ndarray, vectors: np.ndarray, worst: np.ndarray) -> tuple[np.
     return ids[i], ids[j], apart[i, j]
 
 
-LINK_SCHEMA = "node long, near long, apart float"
+LINK_SCHEMA = "level int, node long, near long, apart float"
 
 
 def _compare_groups(groups: DataFrame, links: int) -> DataFrame:
@@ -60,10 +65,11 @@ def _compare_groups(groups: DataFrame, links: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members = batch["members"]
+            levels = batch["level"].to_pylist()
             flat = members.flatten()
             ids, worst = (flat.field(k).to_numpy(zero_copy_only=False) for k in ("node", "worst"))
             vectors, ends = _matrix(flat.field("vector")), np.cumsum(members.value_lengths().to_numpy())
-            for end, size in zip(ends.tolist(), members.value_lengths().to_pylist()):
+            for level, end, size in zip(levels, ends.tolist(), members.value_lengths().to_pylist()):
                 at = slice(end - size, end)
                 node, near, apart = _links(ids[at], vectors[at], worst[at])
                 if size > 4 * links:  # a large group: only each node's best can enter the graph
@@ -72,46 +78,58 @@ def _compare_groups(groups: DataFrame, links: int) -> DataFrame:
                     first = np.maximum.accumulate(np.where(np.r_[True, node[1:] != node[:-1]], np.arange(len(node)), 0)) if len(node) else order
                     best = np.arange(len(node)) - first < links
                     node, near, apart = node[best], near[best], apart[best]
-                yield pa.RecordBatch.from_pydict({"node": node, "near": near, "apart": apart.astype(np.float32)})
+                yield pa.RecordBatch.from_pydict({"level": np.full(len(node), level, np.int32), "node": node, "near": near, "apart": apart.astype(np.float32)})
 
-    return groups.select("members").mapInArrow(compare, LINK_SCHEMA)
+    return groups.select("level", "members").mapInArrow(compare, LINK_SCHEMA)
 
 
 def _best_links(links: DataFrame, most: int) -> DataFrame:
-    """One row per node: its nearest links and the squared distance a new link must beat."""
+    """One row per level and node: its nearest links and the squared distance a new link must beat."""
     ranked = F.slice(F.array_sort(F.collect_set(F.struct("apart", "near"))), 1, most)
-    best = links.groupBy("node").agg(ranked.alias("links"))
+    best = links.groupBy("level", "node").agg(ranked.alias("links"))
     return best.withColumn("worst", F.when(F.size("links") < most, F.lit(float("inf"))).otherwise(F.element_at("links", -1).getField("apart")).cast("float"))
 
 
+def levelled(nodes: DataFrame, top: int) -> DataFrame:
+    """``nodes`` once for each level they are on: all on level 0, and a quarter of each level on the next, up to ``top``."""
+    part = F.greatest(F.xxhash64("node") / F.lit(2.0**64) + 0.5, F.lit(2.0**-60))
+    highest = F.least(F.floor(-F.log(part) / math.log(SPARSER)), F.lit(top)).cast("int")
+    return nodes.withColumn("level", F.explode(F.sequence(F.lit(0), highest)))
+
+
 def build_graph(nodes: DataFrame, pivots: np.ndarray, links: int = LINKS, rounds: int = ROUNDS) -> DataFrame:
-    """Nearest-neighbour graph over distinct (node, vector) rows: one row per node with ``links``."""
+    """Nearest-neighbour graphs over distinct (node, vector) rows: one row per level and node with ``links``."""
+    count = nodes.count()
+    top = max(0, int(math.log(max(count / len(pivots), 1), SPARSER)))
 
     @F.pandas_udf("array<int>")
-    def nearest_pivots(vectors: pd.Series) -> pd.Series:
+    def nearest_pivots(vectors: pd.Series, levels: pd.Series) -> pd.Series:
         x = np.stack(vectors.to_list())
         apart = np.square(pivots).sum(axis=1) - 2 * x @ pivots.T
-        return pd.Series(list(np.argsort(apart, axis=1)[:, :2].astype(np.int32)))
+        # A sparse level uses fewer pivots, so that its groups are large enough to link.
+        used = np.maximum(1, count // SPARSER ** levels.to_numpy() // (GROUP // 4))
+        return pd.Series([np.argsort(row[:n])[:2].astype(np.int32) for row, n in zip(apart, used)])
 
     # A crowded pivot's nodes are spread over groups of about GROUP nodes, so no group grows with the data.
+    nodes = staged(levelled(nodes, top), "graph-levels")
     member = F.struct("node", "vector", F.lit(float("inf")).cast("float").alias("worst"))
-    near = staged(nodes.withColumn("pivot", F.explode(nearest_pivots("vector"))), "graph-pivots")
-    parts = near.groupBy("pivot").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
-    near = near.join(parts, "pivot").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-    groups = near.groupBy("pivot", "part").agg(F.collect_list(member).alias("members"))
+    near = staged(nodes.withColumn("pivot", F.explode(nearest_pivots("vector", "level"))), "graph-pivots")
+    parts = near.groupBy("level", "pivot").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
+    near = near.join(parts, ["level", "pivot"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    groups = near.groupBy("level", "pivot", "part").agg(F.collect_list(member).alias("members"))
     graph = staged(_best_links(_compare_groups(groups, links), links), "graph")
     for _ in range(rounds):
-        out = graph.select("node", F.explode("links.near").alias("near"))
-        turn = Window.partitionBy("node").orderBy(F.xxhash64("node", "near"), "near")
-        back = out.select(F.col("near").alias("node"), F.col("node").alias("near")).withColumn("turn", F.row_number().over(turn))
-        around = out.union(back.where(F.col("turn") <= links).select("node", "near")).distinct()
-        known = nodes.join(graph.select("node", "worst"), "node", "left").select(
-            F.col("node").alias("near"), "vector", F.coalesce("worst", F.lit(float("inf")).cast("float")).alias("worst"))
+        out = graph.select("level", "node", F.explode("links.near").alias("near"))
+        turn = Window.partitionBy("level", "node").orderBy(F.xxhash64("node", "near"), "near")
+        back = out.select("level", F.col("near").alias("node"), F.col("node").alias("near")).withColumn("turn", F.row_number().over(turn))
+        around = out.union(back.where(F.col("turn") <= links).select("level", "node", "near")).distinct()
+        known = nodes.join(graph.select("level", "node", "worst"), ["level", "node"], "left").select(
+            "level", F.col("node").alias("near"), "vector", F.coalesce("worst", F.lit(float("inf")).cast("float")).alias("worst"))
         member = F.struct(F.col("near").alias("node"), "vector", "worst")
-        groups = around.join(known, "near").groupBy("node").agg(F.collect_list(member).alias("members"))
-        old = graph.select("node", F.explode("links").alias("link")).select("node", "link.near", "link.apart")
+        groups = around.join(known, ["level", "near"]).groupBy("level", "node").agg(F.collect_list(member).alias("members"))
+        old = graph.select("level", "node", F.explode("links").alias("link")).select("level", "node", "link.near", "link.apart")
         graph = staged(_best_links(_compare_groups(groups, links).union(old), links), "graph")
-    return graph.select("node", "links")
+    return graph.select("level", "node", "links")
 
 
 def search(
@@ -135,8 +153,8 @@ def search(
     points, names = np.stack(drawn["vector"].to_list()), drawn["node"].to_numpy()
     graph = build_graph(nodes, points, links, rounds)
     # Links are walked both ways; a node linked from very many keeps the closest of those.
-    forth = graph.select("node", F.explode("links").alias("link")).select("node", "link.near", "link.apart")
-    turn = F.row_number().over(Window.partitionBy("near").orderBy("apart", "node"))
+    forth = graph.select("level", "node", F.explode("links").alias("link")).select("level", "node", "link.near", "link.apart")
+    turn = F.row_number().over(Window.partitionBy("level", "near").orderBy("apart", "node"))
     back = forth.withColumn("turn", turn).where(F.col("turn") <= 2 * links).select(F.col("near").alias("node"), F.col("node").alias("near"))
     walks = staged(forth.select("node", "near").union(back).distinct(), "graph-walks")
 
@@ -159,7 +177,8 @@ def search(
         return pairs.join(nodes, "node").join(asked, "query_id").select("query_id", "node", distance("asked", "vector").alias("score"), F.lit(False).alias("seen"))
 
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "node"))
-    found = staged(measured(asked.select("query_id", F.explode(starts("asked")).alias("node")).distinct()), "walk")
+    own = asked.join(nodes, F.col("asked") == F.col("vector")).select("query_id", "node")
+    found = staged(measured(asked.select("query_id", F.explode(starts("asked")).alias("node")).union(own).distinct()), "walk")
     while found.where("NOT seen").take(1):
         step = found.where("NOT seen").join(walks, "node").select("query_id", F.col("near").alias("node")).distinct()
         step = step.join(found.select("query_id", "node"), ["query_id", "node"], "left_anti")

@@ -207,6 +207,21 @@ def test_nearest_vectors_recall(spark):
     assert set(got) == set(range(0, 3000, 50)) and hits >= 0.9 * 600
 
 
+def test_nearest_vectors_in_many_tight_groups(spark):
+    rng = np.random.default_rng(4)
+    points = (np.repeat(rng.normal(size=(400, 16)), 32, axis=0) + 0.01 * rng.normal(size=(12800, 16))).astype(np.float32)
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    # Every second query is not among the rows, so no node has its vector.
+    asked, rows = table.where("vec_id % 32 = 0"), table.where("vec_id % 64 != 0")
+    got = {(r.query_id, r.vec_id) for r in neighbour_graph.search(asked, rows).collect()}
+    hits = {True: 0, False: 0}
+    for q in range(0, 12800, 32):
+        apart = np.square(points - points[q]).sum(axis=1)
+        apart[::64] = apart[q] = np.inf
+        hits[q % 64 == 0] += sum((q, int(i)) in got for i in np.argsort(apart)[:10])
+    assert min(hits.values()) >= 0.97 * 2000, hits
+
+
 def test_languages_of_unseen_texts(spark):
     words = {"en": "the of and was that with his from they have", "de": "der die und nicht ein ist mit auch sich werden", "fr": "le les des est une dans pour que avec sont", "es": "el los una por con para del las como pero"}
     rng = random.Random(1)
