@@ -2,12 +2,14 @@
 
 Every source gets a target number of words. A source whose target is at least its size gives that many
 whole copies of each document for certain. The rest is sampled: each document draws a random number u,
-fixed by its key, and is ranked by the odds of u over the odds of its inclusion probability; the lowest
-ranks are taken until the words wanted are reached. One more document, the one that fits best, closes
-the gap that whole documents leave.
-
-Everything is DataFrame expressions. The cut of a source is found from a histogram of its ranks, so a
-source holding most of the rows is spread over all tasks.
+fixed by its key, and is ranked by the odds of u over the odds of its inclusion probability. From the
+lowest rank on, each document that still fits into the words wanted is taken and any other is passed
+over, until what is missing is less than any document left. One more document, if one brings the source
+closer to its target, closes that gap.
+
+Everything is DataFrame expressions. Each round goes down the ranking to the next document that does not
+fit. It finds that place from a histogram of the ranks, so a source holding most of the rows is spread
+over all tasks.
 """
 
 from __future__ import annotations
@@ -50,6 +52,38 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return at.select("source", "source_size", target.alias("target"))
 
 
+def ranking_stretches(open_: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per source: the ``stretches`` of its ranking with what fits in each, and the ``gap`` left at the end.
+
+    ``open_`` has source, rank (0 to 1) and size; ``wanted`` has source and gap, the words to take. Of the
+    documents ranked after ``after`` and before ``stop``, those of at most ``fits`` words are taken.
+    """
+    state = wanted.select("source", F.lit(-1.0).alias("after"), F.col("gap").cast("double").alias("gap"))
+    done = state.select("source", "after", F.lit(-1.0).alias("stop"), F.col("gap").alias("fits"), "gap")
+    while True:
+        same = F.col("o.source").eqNullSafe(F.col("s.source"))
+        fitting = open_.alias("o").join(state.alias("s"), same & (F.col("rank") > F.col("after")) & (F.col("size") <= F.col("gap")))
+        fitting = fitting.select("o.source", "after", "gap", "rank", "size", F.floor(F.col("rank") * RANK_BINS).alias("bin"))
+        bins = fitting.groupBy("source", "after", "gap", "bin").agg(F.sum("size").alias("words"))
+        upto = Window.partitionBy("source").orderBy("bin")
+        bins = bins.withColumn("upto", F.sum("words").over(upto)).withColumn("before", F.col("upto") - F.col("words"))
+        # The last bin that begins within the gap holds the first document that does not fit, if there is one.
+        edge = bins.where("before <= gap").groupBy("source").agg(F.max_by(F.struct("bin", "before"), "bin").alias("edge")).select("source", "edge.*")
+        on_edge = F.col("f.source").eqNullSafe(F.col("e.source")) & (F.col("f.bin") == F.col("e.bin"))
+        near = fitting.alias("f").join(edge.alias("e"), on_edge).select("f.source", "after", "gap", "rank", "size", "before")
+        near = near.withColumn("reached", F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank")))
+        within = F.col("reached") <= F.col("gap")
+        step = near.groupBy("source", "after", "gap").agg(
+            F.min(F.when(~within, F.col("rank"))).alias("stop"), F.max(F.when(within, F.col("reached")).otherwise(F.col("before"))).alias("taken"))
+        stop = F.coalesce("stop", F.lit(2.0)).alias("stop")
+        step = staged(step.select("source", "after", stop, F.col("gap").alias("fits"), (F.col("gap") - F.col("taken")).alias("gap")), "mix-stretches")
+        if not step.take(1):
+            break
+        done = done.union(step)
+        state = step.where("stop <= 1").select("source", F.col("stop").alias("after"), "gap")
+    return done.groupBy("source").agg(F.collect_list(F.struct("after", "stop", "fits")).alias("stretches"), F.min("gap").alias("gap"))
+
+
 def mix(
     docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most_copies: float = 2,
     seed: int = 17, key: str = "doc_id", text: str = "text", source: str = "source",
@@ -73,25 +107,14 @@ def mix(
     # odds / (1 + odds) orders the documents as the odds do, within 0 to 1.
     ranked = ranked.withColumn("rank", F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(F.lit(2.0)))
 
-    open_ = ranked.where("chance > 0 AND size > 0").withColumn("bin", F.floor(F.col("rank") * RANK_BINS))
-    bins = open_.groupBy("source", "bin", "wanted").agg(F.sum("size").alias("words"))
-    upto = Window.partitionBy("source").orderBy("bin")
-    bins = bins.withColumn("before", F.sum("words").over(upto) - F.col("words"))
-    edge = bins.where("before <= wanted AND before + words > wanted").select("source", "bin", "before")
-    on_edge = (F.col("o.source").eqNullSafe(F.col("e.source"))) & (F.col("o.bin") == F.col("e.bin"))
-    near = open_.alias("o").join(edge.alias("e"), on_edge).select("o.source", "o.bin", "rank", "size", "wanted", "before")
-    reached = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
-    within = F.col("reached") <= F.col("wanted")
-    cut = staged(near.withColumn("reached", reached).groupBy("source", "bin").agg(
-        F.max(F.when(within, F.col("rank"))).alias("cut"),
-        F.min(F.col("wanted") - F.when(within, F.col("reached")).otherwise(F.col("before"))).alias("gap"),
-    ), "mix-cuts")
+    open_ = staged(ranked.where("chance > 0 AND size > 0").select("source", "rank", "size"), "mix-ranks")
+    stretches = staged(ranking_stretches(open_, targets.select("source", F.col("wanted").alias("gap"))), "mix-cuts")
     is_source = F.col("r.source").eqNullSafe(F.col("c.source"))
-    low = (F.floor(F.col("rank") * RANK_BINS) < F.col("bin")) | F.coalesce(F.col("rank") <= F.col("cut"), F.lit(False))
-    # A source without an edge wants all it has to give, or nothing; the latter has ranks above 1.
-    low = F.when(F.col("bin").isNull(), F.col("rank") <= 1).otherwise(low)
-    chosen = ranked.alias("r").join(cut.alias("c"), is_source, "left").select("r.*", "gap", low.alias("low"))
-    spare = chosen.where("NOT low AND chance > 0 AND abs(size - gap) < gap")
+    low = F.exists("stretches", lambda s: (F.col("rank") > s["after"]) & (F.col("rank") < s["stop"]) & (F.col("size") <= s["fits"]))
+    chosen = ranked.alias("r").join(stretches.alias("c"), is_source).select("r.*", "gap", low.alias("low"))
+    # Rows that share their rank are taken together, so they count together.
+    spare = chosen.where("NOT low AND chance > 0 AND size > 0 AND size < 2 * gap").groupBy("source", "gap", "rank").agg(F.sum("size").alias("size"))
+    spare = spare.where("abs(size - gap) < gap")
     spare = spare.groupBy("source").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "rank")).getField("rank").alias("closing"))
     is_source = F.col("r.source").eqNullSafe(F.col("s.source"))
     copies = F.col("sure") + (F.col("low") | F.coalesce(F.col("rank") == F.col("closing"), F.lit(False))).cast("long")

@@ -114,6 +114,14 @@ def test_mix_meets_targets(docs, rows):
         assert abs(taken[s] - target[s]) <= 0.05 * target[s]
 
 
+def test_mix_passes_over_a_document_that_does_not_fit(spark):
+    # Each source wants half its words, and one document has four in ten of them.
+    rows = [(1000 * s + i, "w " * (400 if i == 0 else 10), f"s{s:02}") for s in range(40) for i in range(61)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1,), share=0.5)
+    missed = {r.source: abs(r.taken - r.target) / r.target for r in mixed.groupBy("source").agg({"taken": "sum", "target": "max"}).toDF("source", "taken", "target").collect()}
+    assert len(missed) == 40 and max(missed.values()) <= 0.02, (max(missed.values()), sum(missed.values()) / 40)
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     got = {(r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, words=3, percent=85).collect()}
     sets = {}
