@@ -187,7 +187,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     placed = members.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = staged(placed.select("bucket", "node", "component"), "placed")
     split = placed.groupBy("bucket").agg(F.mode("component").alias("main"), F.count("*").alias("size"), F.min("component").alias("x"), F.max("component").alias("y"))
-    split = split.where("x != y AND size > 2").select("bucket", "main", "size")
+    split = split.where("x != y").select("bucket", "main", "size")
     placed = placed.join(split, "bucket")
     outside = placed.where("component != main").groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("few_blocks"))
     placed = placed.join(outside, "bucket").join(sketches, "node").withColumn("many_blocks", F.ceil(F.col("size") / BLOCK))

@@ -140,6 +140,17 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert got == {(k, len(s), component[k]) for k, s in sets.items()}
 
 
+def test_near_duplicates_link_both_cuts_of_a_text(spark):
+    # Of 100 runs of five words, each cut text keeps 80; the full text has the largest id.
+    rows = []
+    for i in range(150):
+        words = [f"w{i}x{j}" for j in range(104)]
+        rows += [(3 * i, " ".join(words[20:])), (3 * i + 1, " ".join(words[:84])), (3 * i + 2, " ".join(words))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    lost = [r.doc_id for r in found if r.component_id != r.doc_id // 3 * 3]
+    assert len(found) == 450 and not lost, len(lost)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (102, 101)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100), (102, 100)}
