@@ -15,7 +15,10 @@ from martlet.llm.common import read_table, staged, word_tokenizer
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose text is in no language: nulls and texts without a letter."""
-    found = languages.identify(docs, languages.train(docs))
+    model = languages.train(docs)
+    if not model.languages:  # no document is labelled, so there is no language to tell apart
+        return docs.where(languages.has_letter(F.col("text")))
+    found = languages.identify(docs, model)
     return found.where(F.col("lang_pred") != languages.UNKNOWN).select(docs.columns)
 
 

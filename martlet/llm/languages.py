@@ -147,6 +147,11 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     return found.withColumns({"lang_pred": F.col("_language.lang_pred"), "lang_score": F.col("_language.lang_score")}).drop("_language")
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text can be in a language at all: it is not null and has a letter."""
+    return F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
+
+
 def held_out(key: Column) -> Column:
     """Whether a document is kept from training: a third of all keys, by their checksum."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 3 == 1, F.lit(False))

@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from martlet.llm import domain_scores, languages, mixing, near_duplicates, neighbour_graph, packing, repeated_text, spots, token_store, web_text
 from martlet.llm.common import word_tokenizer
 from martlet.llm.components import components
@@ -253,6 +254,12 @@ def test_languages_of_unseen_texts(spark):
     assert languages.identify(table, languages.train(table.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+def test_documents_without_labels_stay(spark):
+    rows = [(1, "some words", None), (2, None, None), (3, "12 + 3", None), (4, "été", None), (5, "слово", None), (6, "", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, table, "").collect()} == {1, 4, 5}
+
+
 def test_quality_scores_part_good_from_bad(spark):
     rng = random.Random(1)
     good, bad = "the house of a man and his dog in town".split(), "buy ### now *** click free $$$ win".split()
