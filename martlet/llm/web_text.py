@@ -4,7 +4,8 @@ Pages of a host are put in order of their URL path; neighbours are built from th
 text lines of two neighbours are aligned by their longest common subsequence, and lines they share are
 the template's: menus, notices, footers. They are deleted, except within an ``article`` or ``main``
 element, where a shared line is a quotation and not furniture. Parts whose markup names them as no text
-(scripts, forms, adverts, reader comments ...) go in any case, as these may differ from page to page.
+(scripts, forms, adverts, reader comments ...) go in any case, as these may differ from page to page, but
+never an ``article`` or ``main`` element or what is wrapped around it.
 
 A null html gives an empty text. Pages without a URL or content, and the only page of a host, have no neighbour;
 repeated rows are each returned. If two neighbours without such elements share most of their text, they
@@ -16,7 +17,8 @@ from __future__ import annotations
 import bisect
 import html as entities
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Container, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,50 +33,120 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 FURNITURE = frozenset("head nav header footer aside form button select dialog menu".split())
 CONTENT = frozenset(("article", "main"))
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|banner|menu|nav|navbar|navigation|breadcrumbs?|sidebar|complementary|"
-    r"header|footer|contentinfo|cookies?|notice|consent|popup|modal|newsletter|subscribe|share|social|related|comments?|replies)(?:$|[\s_-])", re.IGNORECASE)
+# A heading's id is made from its words and does not say what the heading is for.
+NEVER_BY_NAME = CONTENT | frozenset("html body h1 h2 h3 h4 h5 h6".split())
+ATTRIBUTES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+COMMENTS = frozenset("comment comments comments-area comment-list replies".split())
+NAMES = COMMENTS | frozenset(
+    "ad ads advert adverts advertisement ad-banner ad-slot sponsored promo banner menu nav navbar navigation breadcrumb breadcrumbs sidebar "
+    "complementary header site-header footer site-footer contentinfo cookie cookies cookie-banner cookie-notice notice consent popup modal "
+    "newsletter subscribe share share-buttons social social-share related related-posts".split())
+# What HTML ends without a closing tag: a paragraph before any of these, and an item before its next sibling.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
+CELLS = ("td", "th")
+SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",), "tr": ("tr",), "td": CELLS, "th": CELLS}
+LISTS = frozenset("ul ol menu dl select table".split())
+TABLE = frozenset("table caption thead tbody tfoot tr td th".split())
 COPY_SHARE = 0.8
 
 
+def element_ends(tokens: Sequence[re.Match]) -> dict[int, int]:
+    """For the token of each opening tag, the first token after its element."""
+    ends: dict[int, int] = {}
+    opened: list[tuple[str, int]] = []
+    count: Counter[str] = Counter()
+
+    def end(names: Sequence[str], limits: Container[str], at: int, own: int = 0, inline: bool = False) -> None:
+        """End the innermost open element of these names, unless a limit, or any block for ``inline``, is open within it."""
+        if not any(count[n] for n in names):
+            return
+        for k in range(len(opened) - 1, -1, -1):
+            if opened[k][0] in names:
+                for n, i in opened[k:]:
+                    ends[i] = at
+                    count[n] -= 1
+                ends[opened[k][1]] = at + own
+                del opened[k:]
+                return
+            if opened[k][0] in limits or inline and opened[k][0] not in INLINE:
+                return
+
+    for i, token in enumerate(tokens):
+        name = (token[3] or "").lower()
+        if opened and opened[-1][0] == "head" and (name not in ("", "head", "base", "link", "meta") or token[0][0] != "<" and token[0].strip()):
+            end(("head",), (), i, int(name == "head"))
+        if not name:
+            continue
+        if token[2]:
+            if name in INLINE:
+                end((name,), (), i, 1, inline=True)
+            else:
+                end((name,), () if name in TABLE or name in ("body", "html") else TABLE, i, 1)
+            continue
+        if name in ENDS_PARAGRAPH:
+            end(("p",), TABLE, i)
+        if name in SIBLINGS:
+            end(SIBLINGS[name], LISTS, i)
+        if name not in VOID:
+            opened.append((name, i))
+            count[name] += 1
+    return ends | {i: len(tokens) for _, i in opened}
+
+
 def blocks(page: str | None) -> list[tuple[str, bool]]:
     """Text blocks of a page in order, each with whether it lies in an ``article`` or ``main`` element."""
+    tokens = list(TOKENS.finditer(page or ""))
+    ends = element_ends(tokens)
+    starts = {name: [i for i in ends if tokens[i][3].lower() == name] for name in CONTENT}
+    for places in starts.values():
+        places.sort()
     out: list[tuple[str, bool]] = []
     text: list[str] = []
-    skipped, depth, content = "", 0, 0
+    last, content_end = 0, 0
 
     def close() -> None:
         if text:
             line = " ".join(entities.unescape("".join(text)).split())
             if line:
-                out.append((line, content > 0))
+                out.append((line, last < content_end))
             text.clear()
 
-    for token in TOKENS.finditer(page or ""):
-        name = token[3]
+    def holds(i: int, name: str) -> bool:
+        k = bisect.bisect_right(starts[name], i)
+        return k < len(starts[name]) and starts[name][k] < ends[i]
+
+    def dropped(i: int, name: str) -> bool:
+        if name in FURNITURE:
+            return not holds(i, "main") and not (name == "form" and holds(i, "article"))
+        if name in NEVER_BY_NAME:
+            return False
+        names = {n for m in ATTRIBUTES.findall(tokens[i][4]) for n in "".join(m).lower().split()}
+        if names.isdisjoint(NAMES) or holds(i, "main"):
+            return False
+        # Articles among the reader comments on an earlier article are comments.
+        return not holds(i, "article") or not names.isdisjoint(COMMENTS) and starts["article"][0] < i
+
+    i = 0
+    while i < len(tokens):
+        token, name = tokens[i], (tokens[i][3] or "").lower()
         if not name:
-            if not skipped and token[0][0] != "<" or token[0] == "<":
+            if token[0][0] != "<" or token[0] == "<":
                 text.append(token[0])
-            continue
-        name, closing = name.lower(), bool(token[2])
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipped = ""
+                last = i
+            i += 1
             continue
         if name == "br":
             text.append(" ")
         if name not in INLINE:
             close()
-        if name in VOID:
-            continue
-        if not closing and (name in FURNITURE or any(NAMED.search(" ".join(filter(None, m))) for m in NAMES.findall(token[4]))):
-            if name not in ("html", "body"):
-                skipped, depth = name, 1
-        elif name in CONTENT:
-            content = max(0, content + (-1 if closing else 1))
+        if i in ends:
+            if dropped(i, name):
+                i = ends[i]
+                continue
+            if name in CONTENT:
+                content_end = max(content_end, ends[i])
+        i += 1
     close()
     return out
 

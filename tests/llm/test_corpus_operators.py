@@ -310,6 +310,18 @@ def test_page_texts(spark):
     assert got == {1: "First & bold text", 2: "Second", 3: "T\nAlone\nhere", 4: "", 5: ""}
 
 
+@pytest.mark.parametrize(("page", "want"), [
+    ('<main class="content no-sidebar"><p>Kept</p></main>', ["Kept"]),
+    ('<article class="header"><h2 id="related-work">Related work</h2><p>Kept</p></article>', ["Related work", "Kept"]),
+    ('<div class="sidebar"><p>Kept</p><main><p>too</p></main></div>', ["Kept", "too"]),
+    ('<p class="notice">Gone<p>Kept<ul><li class="ad">Gone<li>too</ul>', ["Kept", "too"]),
+    ('<article>Kept</article><div id="comments"><article>Gone</article></div><div class="ad"><div>Gone</div></div>after', ["Kept", "after"]),
+    ('<head><meta charset="utf-8"><body><form><article>Kept</article></form><form>Gone</form>', ["Kept"]),
+])
+def test_page_parts_dropped_by_name(page, want):
+    assert [line for line, _ in web_text.blocks(page)] == want
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     path = run_folder(spark, "empty")
