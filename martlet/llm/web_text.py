@@ -8,8 +8,10 @@ element, where a shared line is a quotation and not furniture. Parts whose marku
 never an ``article`` or ``main`` element or what is wrapped around it.
 
 A null html gives an empty text. Pages without a URL or content, and the only page of a host, have no neighbour;
-repeated rows are each returned. If two neighbours without such elements share most of their text, they
-are copies of one article, and nothing of it is deleted.
+repeated rows are each returned. Two neighbours without such elements that share most of their text are
+copies of one article, or short articles in a large template. The first and the last page of the host tell:
+what the one less like the page shares too is the template's. Without a further page, or if that would
+leave nothing, nothing is deleted.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections import Counter
 from collections.abc import Container, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.common import neighbours
@@ -174,13 +176,24 @@ def common_lines(a: Sequence[str], b: Sequence[str]) -> set[int]:
     return found
 
 
-def main_text(page: Sequence[tuple[str, bool]], neighbour: Sequence[str]) -> str:
-    """The page's blocks without the furniture it shares with its neighbour's blocks outside articles."""
+def main_text(page: Sequence[tuple[str, bool]], neighbour: Sequence[str], further: Sequence[Sequence[str]] = ()) -> str:
+    """The page's blocks without the furniture it shares with its neighbour's blocks outside articles.
+
+    ``further`` has such blocks of other pages of the host, to tell a copy from a page of the same template.
+    """
     outside = [i for i, (_, inside) in enumerate(page) if not inside]
-    shared = {outside[k] for k in common_lines([page[i][0] for i in outside], neighbour)}
-    if len(outside) == len(page) and sum(len(page[i][0]) for i in shared) > COPY_SHARE * sum(len(line) for line, _ in page):
-        shared = set()
-    return "\n".join(line for i, (line, _) in enumerate(page) if i not in shared)
+    lines = [page[i][0] for i in outside]
+
+    def length(places: set[int]) -> int:
+        return sum(len(lines[k]) for k in places)
+
+    shared, whole = common_lines(lines, neighbour), sum(map(len, lines))
+    if len(outside) == len(page) and length(shared) > COPY_SHARE * whole:
+        shared &= min((common_lines(lines, other) for other in further), key=length, default=set())
+        if len(shared) == len(lines):
+            shared = set()
+    gone = {outside[k] for k in shared}
+    return "\n".join(line for i, (line, _) in enumerate(page) if i not in gone)
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -196,14 +209,26 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str
         F.lower(F.regexp_extract(address, r"^[^/?#]*", 0)).alias("host"), F.regexp_extract(address, r"^[^/?#]*([^?#]*)", 1).alias("path"), "page_id", "row").distinct()
     near = neighbours(places, ["host", "path", "page_id", "row"])
     near = near.withColumn("near", F.when(F.col("next.host") == F.col("host"), F.col("next")).when(F.col("previous.host") == F.col("host"), F.col("previous")))
-    near = near.where("near IS NOT NULL").select(F.col("page_id").alias("of_id"), F.col("row").alias("of_row"), "near.page_id", "near.row")
+    near = near.where("near IS NOT NULL").select("host", F.col("page_id").alias("of_id"), F.col("row").alias("of_row"), "near.page_id", "near.row")
     lines = base.select("page_id", "row", outside("html").alias("lines")).dropDuplicates(["page_id", "row"])
     same = F.col("n.page_id").eqNullSafe(F.col("l.page_id")) & (F.col("n.row") == F.col("l.row"))
-    near = near.alias("n").join(lines.alias("l"), same).select("of_id", "of_row", "lines")
+    near = near.alias("n").join(lines.alias("l"), same).select("n.*", "lines")
+    place = F.struct("path", "page_id", "row")
+    edges = places.groupBy("host").agg(F.array_distinct(F.array(F.min(place), F.max(place))).alias("edges")).select("host", F.explode("edges").alias("edge")).select("host", "edge.*")
+    edges = edges.alias("n").join(lines.alias("l"), same).groupBy("host").agg(F.collect_list(F.struct("n.page_id", "n.row", "lines")).alias("edges"))
+
+    def is_other(page: Column) -> Column:
+        own = page["page_id"].eqNullSafe(F.col("of_id")) & (page["row"] == F.col("of_row"))
+        return ~own & ~(page["page_id"].eqNullSafe(F.col("page_id")) & (page["row"] == F.col("row")))
+
+    further = F.transform(F.filter("edges", is_other), lambda page: page["lines"])
+    near = near.join(edges, "host").select("of_id", "of_row", "lines", further.alias("further"))
 
     @F.pandas_udf("string")
-    def text(html: pd.Series, lines: pd.Series) -> pd.Series:
-        return pd.Series([main_text(blocks(page), () if near is None else list(near)) for page, near in zip(html, lines)], dtype=object)
+    def text(html: pd.Series, lines: pd.Series, further: pd.Series) -> pd.Series:
+        return pd.Series([
+            main_text(blocks(page), *((), ()) if near is None else (list(near), list(map(list, others))))
+            for page, near, others in zip(html, lines, further)], dtype=object)
 
     own = F.col("page_id").eqNullSafe(F.col("of_id")) & (F.col("row") == F.col("of_row"))
-    return base.join(near, own, "left").select("page_id", "url", text("html", "lines").alias("text"))
+    return base.join(near, own, "left").select("page_id", "url", text("html", "lines", "further").alias("text"))

@@ -322,6 +322,15 @@ def test_page_parts_dropped_by_name(page, want):
     assert [line for line, _ in web_text.blocks(page)] == want
 
 
+def test_short_articles_in_a_large_template(spark):
+    menu, story = "".join(f"<div>Menu entry number {i}</div>" for i in range(40)), "<div>A story that two pages tell</div>" * 30
+    bodies = ["<div>One</div>", "<div>Two</div>", story, story, "<div>Three</div>"]
+    rows = [(i, f"http://a.example/{i}", f"<body>{menu}{body}<div>Terms</div></body>") for i, body in enumerate(bodies)]
+    got = {r.page_id: r.text for r in web_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    told = "\n".join(["A story that two pages tell"] * 30)
+    assert got == {0: "One", 1: "Two", 2: told, 3: told, 4: "Three"}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     path = run_folder(spark, "empty")
