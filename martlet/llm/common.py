@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlet.plans.workspace import run_folder
@@ -30,6 +31,19 @@ def running_starts(totals: DataFrame, order: str, amount: str) -> DataFrame:
     return totals.withColumn("before", F.coalesce(F.sum(amount).over(before), F.lit(0)))
 
 
+def numbered(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """All rows with their ``number`` from 1 in the given order, which should tell them apart.
+
+    Ranges of rows are sorted side by side and written; the numbers of rows before each range are added on reading.
+    """
+    # The number Spark gives each row is its range's, followed by 33 bits for its place within.
+    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    placed = staged(placed, "numbered").withColumn("_range", F.shiftright("_at", 33))
+    ranges = running_starts(placed.groupBy("_range").agg(F.count("*").alias("_n")), "_range", "_n").select("_range", "before")
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(ranges, "_range").withColumn("number", F.col("before") + place + 1).drop("_range", "_at", "before")
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit hash of each unsigned 64-bit integer."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import domain_scores, languages, mixing, near_duplicates, neighbour_graph, packing, repeated_text, spots, token_store, web_text
+from martlet.llm import domain_scores, importance, languages, mixing, near_duplicates, neighbour_graph, packing, repeated_text, spots, token_store, warc, web_text
 from martlet.llm.common import read_table, word_tokenizer
 from martlet.plans.workspace import run_folder
 
@@ -68,3 +68,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every string of 200 bytes that occurs twice in the documents, and describe what is left."""
     return repeated_text.removal_digest(repeated_text.remove_repeats(read_table(spark, folder, "documents")))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of all documents of at least 20 words so that they read like the benchmark texts."""
+    return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all web pages as archives that keep equal payloads once, and describe each page as read back."""
+    path = run_folder(spark, "web-archives")
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    return warc.resolved(warc.read_archives(spark, path))
