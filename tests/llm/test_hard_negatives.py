@@ -52,7 +52,7 @@ def test_buckets_are_pruned():
     for least in (-0.9, 0.0, scores[0] / 2, scores[0] * 0.9):
         near = bucket.candidates(anchor, length, least)
         assert set(np.flatnonzero(scores >= least)) <= set(near)
-    assert len(near) < 100
+    assert len(near) < len(vectors) / 10  # high scores leave few candidates
     assert bucket.candidates(anchor, length, length * bucket.longest * 1.01) is None
 
 
