@@ -221,15 +221,17 @@ def _last_order(src: Sources) -> DataFrame:
     return src.headers.groupBy("customer_id").agg(F.max("order_date").alias("last_order"))
 
 
-def customer_last_seen(src: Sources) -> DataFrame:
-    """Per customer, the latest of its last order (any channel, any time) and
-    the modification times of its customer, person and store rows.
+def with_last_seen(src: Sources, profiles: DataFrame) -> DataFrame:
+    """Adds ``last_seen_date`` to profiled customers: the latest of their last order
+    (any channel, any time) and the modification times of their customer, person and store rows.
 
     ``greatest`` skips NULLs, so a missing row or a customer that never
     ordered simply contributes nothing.
     """
-    prof = _profile(src, "store_first").select("customer_id", "modified_date", "person_modified", "store_modified")
-    return prof.join(_last_order(src), "customer_id", "left").select(
-        "customer_id",
-        F.greatest("last_order", "modified_date", "person_modified", "store_modified").alias("last_seen_date"),
-    )
+    seen = F.greatest("last_order", "modified_date", "person_modified", "store_modified")
+    return profiles.join(_last_order(src), "customer_id", "left").withColumn("last_seen_date", seen)
+
+
+def customer_last_seen(src: Sources) -> DataFrame:
+    """Per customer, when they were last seen; see ``with_last_seen``."""
+    return with_last_seen(src, _profile(src, "store_first")).select("customer_id", "last_seen_date")

@@ -331,7 +331,7 @@ def source_extract_validation(spark, folder: str, tables=None) -> DataFrame:
     The schema check compares the file's own schema with the declared one
     (extra columns allowed) from the file footers alone. The counts for all
     tables are one union of whole-table aggregates, run as a single job. A
-    missing file, or one without its key column, gives ``schema_ok`` false and NULL counts.
+    missing file gives ``schema_ok`` false and NULL counts; in one without its key column, every row lacks its key.
     """
     rows = []
     for name in tables or SOURCE_SCHEMAS:
@@ -347,10 +347,9 @@ def source_extract_validation(spark, folder: str, tables=None) -> DataFrame:
         ok = all(have.get(f.name) == f.dataType for f in declared.fields)
         cols = [f.name for f in declared.fields if f.name in have]
         key = declared.fields[0].name
-        if key not in have:
-            rows.append(_missing_table(spark, name))
-            continue
-        required = [f.name for f in declared.fields if not f.nullable and f.name in have]
+        if key not in have:  # all its rows lack the key
+            df, cols = df.withColumn(key, F.lit(None).cast(declared.fields[0].dataType)), [key, *cols]
+        required = [f.name for f in declared.fields if not f.nullable and f.name in cols]
         any_missing = F.lit(False)
         for c in required:
             any_missing = any_missing | F.col(c).isNull()

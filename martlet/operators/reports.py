@@ -11,7 +11,6 @@ from martlet.functions import exprs as X
 from martlet.operators.blocks import (
     _line_products,
     _profile,
-    customer_last_seen,
     line_short_codes,
     online_order_counts,
     orders_between,
@@ -19,6 +18,7 @@ from martlet.operators.blocks import (
     sellable_products,
     sorted_code_list,
     window_candidates,
+    with_last_seen,
 )
 from martlet.sources.tables import Sources
 
@@ -153,12 +153,9 @@ def conversion_gap(src: Sources, as_of=None, days: int = 30) -> DataFrame:
     ``customer_last_seen`` and is not capped at ``as_of``.
     """
     t = X.resolve_instant(as_of)
-    named = _profile(src, "store_first").filter(F.col("customer_name").isNotNull()).select(
-        "customer_id", "customer_name", "region", "segment"
-    )
+    named = with_last_seen(src, _profile(src, "store_first").filter(F.col("customer_name").isNotNull()))
     buyers = online_order_counts(src, F.timestamp_add("DAY", F.lit(-int(days)), t), t).select("customer_id")
-    gap = named.join(buyers, "customer_id", "left_anti")
-    return gap.join(customer_last_seen(src), "customer_id", "left").select(
+    return named.join(buyers, "customer_id", "left_anti").select(
         "customer_id",
         "customer_name",
         "region",
@@ -177,8 +174,8 @@ def top_orders(src: Sources, n: int = 10) -> DataFrame:
     heads = src.headers.select("sales_order_id", "customer_id", "order_date", "sub_total", "tax_amt", "freight", "total_due")
     largest = [F.col("total_due").desc(), F.col("sales_order_id").asc()]
     top = heads.join(src.sales_customer.select("customer_id"), "customer_id", "left_semi").orderBy(*largest).limit(int(n))
-    # Names are looked up for the few orders of the report only.
-    prof = _profile(src, "person_first").select("customer_id", "customer_name")
+    # Only the customers of these few orders are joined with persons and stores.
+    prof = _profile(src, "person_first", top).select("customer_id", "customer_name")
     return (
         top.join(prof, "customer_id", "inner")
         .orderBy(*largest)

@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.operators import blocks, exceptions, facts, quality, reports
+from martlet.functions import exprs as X
+from martlet.operators import analyses, blocks, exceptions, facts, quality, reports
 from martlet.plans import mart as M
+from martlet.plans import refresh
 from martlet.plans import sql_text as S
 from martlet.plans import staging
 from martlet.plans import views
@@ -32,6 +34,10 @@ ONLINE_WINDOW = ("2025-11-22 12:00:00", AS_OF)
 LOAD_WINDOW = ("2025-02-11", "2025-02-28")
 # The daily load runs day by day over the load window, its last day included.
 DAILY_LOAD_END = "2025-03-01"
+# The mart is refreshed with what came in from December 2025 on.
+REFRESH_SINCE = "2025-12-01 00:00:00"
+REFRESH_LOADED_AT = "2026-01-01 00:00:00"
+SOURCES_SET_BACK_TO = "2025-10-01 00:00:00"
 MERGE_EXISTING_BEFORE = "2024-11-15 00:00:00"
 MERGE_WINDOW = ("2024-11-01 00:00:00", "2024-12-01 00:00:00")
 FILTER_PROMO = "BLACK"
@@ -65,6 +71,9 @@ SQL_PARAMS = {
     "n": "10",
     "days": "30",
     "load_end_inclusive": "true",
+    "refresh_since": S.ts(REFRESH_SINCE),
+    "set_back_to": S.ts(SOURCES_SET_BACK_TO),
+    "companions": "5",
     "merge_existing_before": S.ts(MERGE_EXISTING_BEFORE),
     "merge_start": S.ts(MERGE_WINDOW[0]),
     "merge_end": S.ts(MERGE_WINDOW[1]),
@@ -436,6 +445,71 @@ def merge_window_into_mart(spark, sf_dir):
     return M.merge_window_into_mart(m, src, *MERGE_WINDOW, loaded_at=MERGE_LOADED_AT)
 
 
+def create_empty_mart(spark, sf_dir):
+    """Build a mart, then replace it with an empty one."""
+    return M.create_empty_mart(_built_mart(spark, sf_dir, "create_empty_mart"))
+
+
+def incremental_mart_refresh(spark, sf_dir):
+    """Build the mart from what was known before December 2025, then apply the rows modified since."""
+    src = _src(spark, sf_dir)
+    m = M.Mart(spark, run_folder(spark, "incremental_mart_refresh"))
+    M.build_sales_mart(src.known_before(X.ts(REFRESH_SINCE), "sales_order_header", "sales_order_detail"), m.root, LOADED_AT)
+    return refresh.refresh_mart(m, src, REFRESH_SINCE, REFRESH_LOADED_AT)
+
+
+def lost_source_rows(spark, sf_dir):
+    """Compare a mart built from all rows with its customer and product sources as of October 2025."""
+    m = _built_mart(spark, sf_dir, "lost_source_rows")
+    earlier = _src(spark, sf_dir).known_before(X.ts(SOURCES_SET_BACK_TO), "sales_customer", "product")
+    return M.lost_source_rows(m, earlier.sales_customer, earlier.product)
+
+
+def checked_append_orders(spark, sf_dir):
+    """Offer December 2025 to a mart that ends before it: as it is, without the rows that break a rule, and again."""
+    m = M.Mart(spark, run_folder(spark, "checked_append_orders"))
+    src = _src(spark, sf_dir)
+    for table, source in (("customer", src.sales_customer), ("product", src.product)):
+        W.write_version(source, m.path(table))
+    orders = spark.read.parquet(W.write_version(facts.load_orders(src, LOADED_AT), m.path("_offered")))
+    W.write_version(orders.limit(0), m.path("sales_order"))
+    broken = M.order_batch_violations(m, orders).select("sales_order_id").distinct()
+    good = orders.join(broken, "sales_order_id", "left_anti")
+    late = F.col("order_date") >= X.ts(REFRESH_SINCE)
+    W.write_version(good.filter(~late), m.path("sales_order"))
+    offers = (orders.filter(late), good.filter(late), good.filter(late))
+    done = [M.checked_append_orders(m, batch, LOADED_AT).select(F.lit(i + 1).alias("offer"), "*") for i, batch in enumerate(offers)]
+    return done[0].unionByName(done[1]).unionByName(done[2])
+
+
+def mart_order_lookup(spark, sf_dir):
+    """Look up the order with the greatest total in the month layout."""
+    src = _src(spark, sf_dir)
+    m = M.Mart(spark, run_folder(spark, "mart_order_lookup"))
+    W.write_version(facts.load_orders(src, LOADED_AT), m.path("sales_order"), sort_within=["sales_order_id"])
+    M.partitioned_line_write(m, facts.load_order_lines(src, loaded_at=LOADED_AT), src.headers)
+    return M.order_lines(m, M.largest_order(m))
+
+
+# ---------------------------------------------------------------- analyses
+
+def month_close_restatement(spark, sf_dir):
+    return analyses.month_close_restatement(_src(spark, sf_dir))
+
+
+def customer_retention(spark, sf_dir):
+    return analyses.customer_retention(_src(spark, sf_dir))
+
+
+def sales_cube(spark, sf_dir):
+    m = _built_mart(spark, sf_dir, "sales_cube")
+    return analyses.sales_cube(m.table("sales_order"), m.table("sales_order_line"))
+
+
+def bought_together(spark, sf_dir):
+    return analyses.bought_together(_src(spark, sf_dir))
+
+
 # ---------------------------------------------------------------- streaming
 
 def streaming_line_ingest(spark, sf_dir):
@@ -449,6 +523,12 @@ def streaming_header_upsert(spark, sf_dir):
                                           run_folder(spark, "streaming_header_upsert"))
 
 
+def streaming_order_completeness(spark, sf_dir):
+    return ingest.streaming_order_completeness(
+        spark, table_path(sf_dir, "sales_order_header"), table_path(sf_dir, "sales_order_detail"),
+        run_folder(spark, "streaming_order_completeness"))
+
+
 def streaming_daily_exception_trend(spark, sf_dir):
     src = _src(spark, sf_dir)
     return ingest.streaming_daily_exception_trend(

@@ -24,7 +24,7 @@ from martlet.functions import exprs as X
 from martlet.operators import facts, quality
 from martlet.operators.quality import MART_RULES, TABLE_KEYS, find_rule
 from martlet.sinks import writers as W
-from martlet.sources.tables import Sources
+from martlet.sources.tables import SOURCE_SCHEMAS, Sources, table_schema
 
 MART_TABLES = ("customer", "product", "sales_order", "sales_order_line")
 
@@ -65,18 +65,19 @@ def _stage(mart: Mart, name: str, df: DataFrame) -> DataFrame:
 REQUIRED = {"sales_order": ("promo_rate",)}
 
 
-def _write_checked(mart: Mart, table: str, staged: DataFrame, parents: dict, on_error: str) -> None:
-    """Write the rows that break no rule, and the others with their rules to the quarantine.
-
-    Rules are evaluated once: the rows are written with the names of the rules they break, and both
-    tables are filters on that.
-    """
+def flagged_rows(mart: Mart, table: str, staged: DataFrame, parents: dict) -> DataFrame:
+    """The rows with the sorted names of the ``rules`` they break, written once, so that rules are evaluated once."""
     rules = [r for r in MART_RULES if r.table == table]
     flagged = quality.flag_violations(staged, rules, parents)
     missing = [F.when(F.col(c).isNull(), F.lit(f"{c}_missing")) for c in REQUIRED.get(table, ())]
     if missing:
         flagged = flagged.withColumn("rules", F.concat("rules", F.array_compact(F.array(*missing))))
-    flagged = _stage(mart, f"{table}_flagged", flagged.withColumn("rules", F.array_sort("rules")))
+    return _stage(mart, f"{table}_flagged", flagged.withColumn("rules", F.array_sort("rules")))
+
+
+def _write_checked(mart: Mart, table: str, staged: DataFrame, parents: dict, on_error: str) -> None:
+    """Write the rows that break no rule, and the others with their rules to the quarantine."""
+    flagged = flagged_rows(mart, table, staged, parents)
     broken = flagged.filter(F.size("rules") > 0)
     if on_error == "fail" and not broken.isEmpty():
         raise RuleViolationError(f"{table}: rows break the mart rules")
@@ -86,6 +87,36 @@ def _write_checked(mart: Mart, table: str, staged: DataFrame, parents: dict, on_
         W.write_version(broken, mart.path(f"{table}_quarantine"))
 
 
+# Declared columns of the mart tables; the copies take those of their sources.
+MART_SCHEMAS = {
+    "customer": SOURCE_SCHEMAS["sales_customer"],
+    "product": SOURCE_SCHEMAS["product"],
+    "sales_order": table_schema(
+        "sales_order_id long, customer_id long, order_date ts, channel str, status short?, status_desc str?, territory_id int?, "
+        "tax_region str?, sub_total money?, tax_amt money?, freight money?, promo_code str?, promo_rate share, total_due money, "
+        "created_at ts, updated_at ts"
+    ),
+    "sales_order_line": table_schema(
+        "sales_order_id long, line_number int, product_id long, quantity int, unit_price money, discount_rate share, "
+        "promo_code str?, line_amount amount, created_at ts, updated_at ts"
+    ),
+}
+
+
+def create_empty_mart(mart: Mart) -> DataFrame:
+    """Write the four tables without rows, in place of any earlier mart; returns their columns as read back.
+
+    What an earlier mart set aside, recorded about its rules or noted about its refreshes goes too.
+    """
+    for table, schema in MART_SCHEMAS.items():
+        W.write_version(mart.spark.createDataFrame([], schema), mart.path(table))
+    for name in W.list_dirs(mart.spark, mart.root):
+        if name.endswith("_quarantine") or name in ("_rule_state", "_applied_until", "reconciliation"):
+            W.write_version(mart.table(name).limit(0), mart.path(name))
+    columns = [(t, i + 1, c, kind) for t in MART_TABLES for i, (c, kind) in enumerate(mart.table(t).dtypes)]
+    return mart.spark.createDataFrame(columns, "table_name string, position int, column_name string, data_type string")
+
+
 def build_sales_mart(src: Sources, target: str, loaded_at=None, on_error: str = "quarantine") -> DataFrame:
     """Rebuild the mart at ``target`` from the sources; returns rows per table.
 
@@ -172,6 +203,20 @@ def reconcile_totals(orders: DataFrame, lines: DataFrame, tolerance=Decimal("0.0
     return out.limit(int(limit)) if limit is not None else out
 
 
+def lost_source_rows(mart: Mart, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Mart customers and products whose id the given sources lack, with the mart rows that depend on them.
+
+    A customer's dependents are its mart orders, a product's its mart lines. Only rows of lost ids are counted.
+    """
+    parts = []
+    for table, key, source, child in (("customer", "customer_id", customers, "sales_order"), ("product", "product_id", products, "sales_order_line")):
+        lost = mart.table(table).select(key).join(source.select(key), key, "left_anti")
+        used = mart.table(child).select(key).join(lost, key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(lost.join(used, key, "left").select(
+            F.lit(table).alias("table_name"), F.col(key).alias("id"), F.coalesce("n", F.lit(0)).alias("dependent_rows")))
+    return parts[0].unionByName(parts[1])
+
+
 # ---------------------------------------------------------------- rule state
 
 STATE_SCHEMA = StructType([
@@ -240,6 +285,13 @@ def enable_rule(mart: Mart, rule_name: str, table: str | None = None) -> bool:
     return bool(ok)
 
 
+def rule_standing(mart: Mart, rule_name: str, table: str) -> tuple[int, int, bool, bool]:
+    """Rows of the rule's table, those that break it, and whether it is disabled and not trusted."""
+    rule = find_rule(rule_name, table)
+    state = read_rule_state(mart).filter((F.col("rule") == rule_name) & (F.col("table_name") == table)).first()
+    return mart.table(table).count(), quality.rule_violations(rule, mart.tables()).count(), state.disabled, state.not_trusted
+
+
 def constraint_status(mart: Mart) -> DataFrame:
     """Per mart rule: disabled, not trusted, and current rows breaking it."""
     tables = mart.tables()
@@ -313,6 +365,47 @@ def checked_append_lines(mart: Mart, batch: DataFrame, disabled=None, loaded_at=
     )
 
 
+def conform_order_batch(batch: DataFrame, loaded_at) -> DataFrame:
+    """Order rows in the mart shape: columns the batch lacks take their defaults, a given NULL stays NULL.
+
+    Defaults are the online channel, a promo rate of 0 and the load time for both audit times; any other column is NULL.
+    """
+    at = X.resolve_instant(loaded_at)
+    defaults = {"channel": F.lit("AWD"), "promo_rate": F.lit(0), "created_at": at, "updated_at": at}
+    return batch.select(*[
+        (F.col(f.name) if f.name in batch.columns else defaults.get(f.name, F.lit(None))).cast(f.dataType).alias(f.name)
+        for f in MART_SCHEMAS["sales_order"].fields])
+
+
+def order_batch_violations(mart: Mart, batch: DataFrame) -> DataFrame:
+    """(sales_order_id, rule) per row of a conformed order batch and rule or required column it breaks.
+
+    A row's key breaks when it is NULL, repeated in the batch or in the order table already.
+    """
+    held = mart.table("sales_order").join(batch.select("sales_order_id"), "sales_order_id", "left_semi").select("sales_order_id", F.lit(True).alias("_held"))
+    rules = [r for r in MART_RULES if r.table == "sales_order"]
+    flagged = quality.flag_violations(batch, rules, {"customer": mart.table("customer")}).join(held, "sales_order_id", "left")
+    taken = F.when(F.col("_held") & ~F.array_contains("rules", "pk"), F.lit("pk"))
+    # A missing id or total is already broken as pk and total_required.
+    missing = [F.when(F.col(c).isNull(), F.lit(f"{c}_missing")) for c in quality.MART_REQUIRED["sales_order"] if c not in ("sales_order_id", "total_due")]
+    return flagged.select("sales_order_id", F.explode(F.concat("rules", F.array_compact(F.array(taken, *missing)))).alias("rule"))
+
+
+def checked_append_orders(mart: Mart, batch: DataFrame, loaded_at=None) -> DataFrame:
+    """Append ``batch`` to the order table only if every row passes the order rules; otherwise leave the table as it is.
+
+    Returns batch_rows, violations (pairs of row and broken rule), accepted and rows_after.
+    """
+    current = W.latest_version(mart.spark, mart.path("sales_order"))
+    rows = _stage(mart, "order_batch", conform_order_batch(batch, loaded_at))
+    violations = order_batch_violations(mart, rows).count()
+    if not violations:
+        W.append_to_version(rows, current)
+    return mart.spark.createDataFrame(
+        [(rows.count(), violations, violations == 0, mart.spark.read.parquet(current).count())],
+        "batch_rows bigint, violations bigint, accepted boolean, rows_after bigint")
+
+
 def purge_orphan_lines(mart: Mart):
     """Write the line table without lines whose order is not in the order table.
 
@@ -358,6 +451,28 @@ def merge_window_into_mart(mart: Mart, src: Sources, start, end, loaded_at=None)
     return mart.spark.read.parquet(path)
 
 
+def order_lines(mart: Mart, sales_order_id: int) -> DataFrame:
+    """One order with its lines, read from the lines laid out by order month; no rows without the order or a line.
+
+    The order table, whose files are sorted by id, gives the order's month. Of the line table only that month's folder is
+    listed, and in it only the row groups whose range of ids holds the order are read.
+    """
+    order = mart.table("sales_order").filter(F.col("sales_order_id") == sales_order_id).select(
+        "sales_order_id", "order_date", "customer_id", "channel", "status_desc", "total_due")
+    found = order.first()
+    month = found.order_date.date().replace(day=1) if found else None
+    lines = mart.table("sales_order_line_by_month").filter((F.col("order_month") == F.lit(month).cast("date")) & (F.col("sales_order_id") == sales_order_id))
+    return order.join(lines.drop("order_date"), "sales_order_id").select(
+        "sales_order_id", "line_number", "order_date", "customer_id", "channel", "status_desc", "total_due", "product_id",
+        "quantity", "unit_price", "discount_rate", "promo_code", "line_amount")
+
+
+def largest_order(mart: Mart) -> int | None:
+    """Id of the mart order with the greatest total, ties to the smallest id; None without orders."""
+    top = mart.table("sales_order").orderBy(F.desc_nulls_last("total_due"), "sales_order_id").select("sales_order_id").first()
+    return top and top.sales_order_id
+
+
 def partitioned_line_write(mart: Mart, lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Write the line table laid out by order month; returns rows per month.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DecimalType,
@@ -35,10 +36,12 @@ _T = {
     "line": DecimalType(38, 6),
     "rate": DecimalType(10, 4),
     "weight": DecimalType(8, 2),
+    "share": DecimalType(4, 3),
+    "amount": DecimalType(38, 7),
 }
 
 
-def _schema(spec: str) -> StructType:
+def table_schema(spec: str) -> StructType:
     """``"name type, name type?"``; a trailing ``?`` marks a nullable column."""
     fields = []
     for part in spec.split(","):
@@ -50,53 +53,53 @@ def _schema(spec: str) -> StructType:
 
 # Declared columns of every source table; NOT NULL where no ``?`` follows.
 SOURCE_SCHEMAS: dict[str, StructType] = {
-    "sales_order_header": _schema(
+    "sales_order_header": table_schema(
         "sales_order_id long, revision_number short, order_date ts, due_date ts, ship_date ts?, "
         "status short?, online_order_flag bool, sales_order_number str, purchase_order_number str?, "
         "account_number str, customer_id long, territory_id int?, bill_to_address_id long, "
         "ship_to_address_id long?, ship_method_id int, sub_total money, tax_amt money, freight money, "
         "total_due money, comment str?, modified_date ts"
     ),
-    "sales_order_detail": _schema(
+    "sales_order_detail": table_schema(
         "sales_order_id long, sales_order_detail_id long, carrier_tracking_number str?, order_qty int, "
         "product_id long, special_offer_id int, unit_price money, unit_price_discount disc, "
         "line_total line, modified_date ts"
     ),
-    "sales_customer": _schema(
+    "sales_customer": table_schema(
         "customer_id long, person_id long?, store_id long?, territory_id int?, account_number str, modified_date ts"
     ),
-    "person": _schema(
+    "person": table_schema(
         "business_entity_id long, person_type str, title str?, first_name str?, middle_name str?, "
         "last_name str?, suffix str?, email_promotion int, modified_date ts"
     ),
-    "retail_store": _schema(
+    "retail_store": table_schema(
         "business_entity_id long, name str, sales_person_id long?, demographics str?, modified_date ts"
     ),
-    "address": _schema(
+    "address": table_schema(
         "address_id long, address_line1 str, address_line2 str?, city str, state_province_id int, "
         "postal_code str, modified_date ts"
     ),
-    "product": _schema(
+    "product": table_schema(
         "product_id long, name str, product_number str, make_flag bool, finished_goods_flag bool, color str?, "
         "safety_stock_level short, reorder_point short, standard_cost money, list_price money, size str?, "
         "weight weight?, days_to_manufacture int, product_line str?, product_subcategory_id int?, "
         "sell_start_date ts?, sell_end_date ts?, discontinued_date ts?, modified_date ts"
     ),
-    "special_offer": _schema(
+    "special_offer": table_schema(
         "special_offer_id int, description str?, discount_pct rate, type str, category str?, start_date ts, "
         "end_date ts, min_qty int, max_qty int?, modified_date ts"
     ),
-    "sales_territory": _schema(
+    "sales_territory": table_schema(
         "territory_id int, name str, country_region_code str, territory_group str, sales_ytd money, modified_date ts"
     ),
-    "state_province": _schema(
+    "state_province": table_schema(
         "state_province_id int, state_province_code str, country_region_code str, "
         "is_only_state_province_flag bool, name str, territory_id int, modified_date ts"
     ),
-    "product_subcategory": _schema(
+    "product_subcategory": table_schema(
         "product_subcategory_id int, product_category_id int, name str, modified_date ts"
     ),
-    "product_category": _schema("product_category_id int, name str, modified_date ts"),
+    "product_category": table_schema("product_category_id int, name str, modified_date ts"),
 }
 
 def table_path(folder: str, name: str) -> str:
@@ -132,6 +135,20 @@ class Sources:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
+    def with_tables(self, **tables: DataFrame) -> Sources:
+        """The same sources with some tables replaced, say by a part of their rows."""
+        return Sources(self.spark, self.folder, None, {**{n: self.table(n) for n in SOURCE_SCHEMAS if n in self._cache}, **tables})
+
+    def known_before(self, instant: Column, *tables: str) -> Sources:
+        """The sources as they were at ``instant``: only rows of ``tables`` modified before it."""
+        return self.with_tables(**{t: self.table(t).filter(F.col("modified_date") < instant) for t in tables})
+
+    def of_orders(self, orders: DataFrame) -> Sources:
+        """The sources with only the header and line rows of the orders in ``orders`` (by ``sales_order_id``)."""
+        ids = orders.select("sales_order_id")
+        return self.with_tables(**{
+            t: self.table(t).join(ids, "sales_order_id", "left_semi") for t in ("sales_order_header", "sales_order_detail")})
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SOURCE_SCHEMAS:
             raise AttributeError(name)
@@ -204,7 +221,10 @@ class Sources:
 
 def read_sources(spark: SparkSession, folder: str, current_headers: str | DataFrame | None = None) -> Sources:
     """The source bundle of ``folder``; ``current_headers`` is an optional
-    maintained current-orders table (a DataFrame or a Parquet path)."""
+    maintained current-orders table (a DataFrame, or the path of a keyed or plain Parquet table)."""
     if isinstance(current_headers, str):
-        current_headers = spark.read.parquet(current_headers)
+        from martlet.sinks.keyed import is_keyed_table, read_keyed_table
+
+        keyed = is_keyed_table(spark, current_headers)
+        current_headers = read_keyed_table(spark, current_headers) if keyed else spark.read.parquet(current_headers)
     return Sources(spark, folder, current_headers)

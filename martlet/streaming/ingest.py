@@ -4,9 +4,9 @@ Each job reads an extract folder as a file stream, keeps its progress in a
 checkpoint folder, and writes every micro-batch idempotently: a batch's
 output goes to a folder named after its batch id, written only if that
 folder has not been committed yet, so a batch replayed after a restart adds
-nothing twice. State (seen line ids, the current row per order, per-order
-exception sums) lives in the state store, which is checkpointed with the
-query and survives executor loss and restarts.
+nothing twice. State is either in the state store (seen line ids, exception
+sums per order), which is checkpointed with the query, or in a table keyed by
+order id that each batch updates (current orders, completeness of orders).
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martlet.functions import exprs as X
+from martlet.sinks import keyed
 from martlet.sinks import writers as W
 from martlet.sources.current import current_order_headers
 from martlet.sources.tables import SOURCE_SCHEMAS
@@ -127,34 +128,57 @@ def streaming_line_ingest(spark: SparkSession, lines_path: str, headers: DataFra
     return read_batches(spark, f"{target}/lines").drop("batch")
 
 
-def streaming_header_upsert(spark: SparkSession, headers_path: str, target: str,
-                            max_files: int | None = None) -> DataFrame:
+def _upserting(stream: DataFrame, target: str, fold, keys_per_part: int) -> None:
+    """Run ``stream`` until its input is read, merging every batch into the table keyed by order at ``target/orders``."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        batch = df.persist()
+        try:
+            keyed.upsert(f"{target}/orders", batch, batch_id, fold, "sales_order_id", keys_per_part)
+        finally:
+            batch.unpersist()
+
+    _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{target}/_checkpoint").trigger(availableNow=True).start())
+
+
+def streaming_header_upsert(spark: SparkSession, headers_path: str, target: str, max_files: int | None = None,
+                            keys_per_part: int = keyed.KEYS_PER_PART) -> DataFrame:
     """Keep a current-orders table up to date from a stream of header rows.
 
-    A streaming aggregate keeps, per order id, the row with the highest
-    revision (``max`` of a struct led by the revision) in the state store;
-    every batch emits the orders it changed, which are appended as that
-    batch's change set. The current table is the last change per order, so
-    arrival order and re-delivered copies do not matter.
+    The table at ``target/orders`` is keyed by order id and always holds one row per order, the one with the highest
+    revision that has arrived. A batch rewrites only the id ranges it has orders of, and no streaming state is kept.
+    Reports read the table when its path is given as ``current_headers`` to ``read_sources``.
     """
-    cols = [f.name for f in SOURCE_SCHEMAS["sales_order_header"].fields]
-    stream = _stream(spark, headers_path, "sales_order_header", max_files)
-    latest = stream.groupBy("sales_order_id").agg(
-        F.max(F.struct("revision_number", *[c for c in cols if c not in ("sales_order_id", "revision_number")]))
-        .alias("row")
-    ).select("sales_order_id", "row.*").select(*cols)
-    q = (latest.writeStream.outputMode("update")
-         .foreachBatch(_batch_writer(f"{target}/changes"))
-         .option("checkpointLocation", f"{target}/_checkpoint")
-         .trigger(availableNow=True).start())
-    _run(q)
-    return read_current_orders(spark, target)
+    _upserting(_stream(spark, headers_path, "sales_order_header", max_files), target, current_order_headers, keys_per_part)
+    return keyed.read_keyed_table(spark, f"{target}/orders")
+
 
+def _order_state(rows: DataFrame) -> DataFrame:
+    """One row per order from header and line events and earlier states: newest header, distinct lines, and what they mean."""
+    total = F.aggregate("lines", F.lit(0).cast(X.LINE_TOTAL), lambda sum_, line: (sum_ + line["line_total"]).cast(X.LINE_TOTAL))
+    state = (F.when(F.col("header").isNull(), "NoHeader").when(F.col("lines_count") == 0, "NoLines")
+             .when(F.abs(F.col("header.sub_total") - F.col("lines_total")) <= F.lit(X.MONEY_CENT), "Complete").otherwise("Mismatch"))
+    known = rows.groupBy("sales_order_id").agg(F.max("header").alias("header"), F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
+    return known.withColumns({"lines_count": F.size("lines").cast("bigint"), "lines_total": total}).withColumn("state", state)
 
-def read_current_orders(spark: SparkSession, target: str) -> DataFrame:
-    """The current row per order from the change sets (highest revision wins)."""
-    changes = read_batches(spark, f"{target}/changes").drop("batch")
-    return current_order_headers(changes)
+
+def streaming_order_completeness(spark: SparkSession, headers_path: str, lines_path: str, target: str, max_files: int | None = None,
+                                 keys_per_part: int = keyed.KEYS_PER_PART) -> DataFrame:
+    """Which orders are complete, off their subtotal, or lack their header or lines, as both stream in independently.
+
+    Both streams feed one state per order, kept in a table keyed by order id: the newest header revision and the distinct
+    lines so far. New rows are merged into it by rules that do not depend on order or repetition, so a line may come months
+    before or after its header, and batches may be cut, repeated or restarted anywhere.
+    """
+    header = F.struct("revision_number", "sub_total")
+    line = F.struct("sales_order_detail_id", "line_total")
+    heads = _stream(spark, headers_path, "sales_order_header", max_files).select("sales_order_id", header.alias("header"))
+    lines = _stream(spark, lines_path, "sales_order_detail", max_files).select("sales_order_id", F.array(line).alias("lines"))
+    # Earlier states carry their columns back into the fold, which derives them anew.
+    events = heads.unionByName(lines, allowMissingColumns=True)
+    _upserting(events, target, _order_state, keys_per_part)
+    return keyed.read_keyed_table(spark, f"{target}/orders").select(
+        "sales_order_id", "state", "lines_count", "lines_total", F.col("header.sub_total").alias("sub_total"))
 
 
 def streaming_daily_exception_trend(spark: SparkSession, lines_path: str, headers: DataFrame, products: DataFrame,
