@@ -72,7 +72,7 @@ def flagged_rows(mart: Mart, table: str, staged: DataFrame, parents: dict) -> Da
     missing = [F.when(F.col(c).isNull(), F.lit(f"{c}_missing")) for c in REQUIRED.get(table, ())]
     if missing:
         flagged = flagged.withColumn("rules", F.concat("rules", F.array_compact(F.array(*missing))))
-    return _stage(mart, f"{table}_flagged", flagged.withColumn("rules", F.array_sort("rules")))
+    return _stage(mart, f"{table}_flagged", flagged.select(*staged.columns, F.array_sort("rules").alias("rules")))
 
 
 def _write_checked(mart: Mart, table: str, staged: DataFrame, parents: dict, on_error: str) -> None:
