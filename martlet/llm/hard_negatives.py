@@ -142,7 +142,7 @@ def partners(anchors: DataFrame, rows: DataFrame, searches: Callable[[dict], dic
     passing = rows.select(
         every(groups).alias("group"), F.pmod(F.xxhash64("key", F.lit(1)), F.lit(STRIPES)).alias("stripe"),
         "length", "key", "label", "vector", F.lit(None).cast(asked.schema["asks"].dataType).alias("asks"))
-    dealt = asked.unionByName(passing).repartition(groups * STRIPES, "group", "stripe")
+    dealt = asked.unionByName(passing).repartitionById(groups * STRIPES, (F.col("group") * STRIPES + F.col("stripe")).cast("int"))
     dealt = dealt.sortWithinPartitions("group", "stripe", F.desc("length"))
 
     def results(held: list[Anchor]) -> pa.RecordBatch:

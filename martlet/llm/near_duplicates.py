@@ -8,8 +8,9 @@ enough are confirmed on their full shingle sets; only confirmed links count.
 
 Documents with equal sets are one node from the start. Within a band's bucket, each member is first
 compared with the smallest one only. What that leaves in different components is then compared member by
-member, in blocks of bounded size, so no link between different texts is lost and a large bucket is spread
-over tasks. The chance that two documents at the threshold share no band is below 1 in 100,000.
+member, in blocks of bounded size that spread a large bucket over tasks. Each member tries its closest partners
+in other components first and the next ones in later rounds, until it has joined them or none is left, so no link
+between different texts is lost and few pairs are ever written. The chance that two documents at the threshold share no band is below 1 in 100,000.
 
 A null or blank text has an empty set and is linked with nothing. Rows without a key are linked with
 nothing either. Repeated rows share their component.
@@ -33,6 +34,7 @@ BANDS, ROWS = 32, 5
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
 BLOCK = 1000
+HELD_WORDS = 300_000  # whose hashes a task remembers
 SLACK = 0.2  # how far below the threshold a sketch's estimate may lie: over six standard errors
 
 _RANDOM = np.random.default_rng(20)
@@ -42,22 +44,19 @@ TURNS = _RANDOM.integers(0, 2**63, SAMPLES, np.uint64)
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, each computed once per worker and batch of texts."""
+    """64-bit hashes of words, each computed once while it is remembered."""
 
     def __missing__(self, word: bytes) -> int:
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
 
 
-WORDS = WordHashes()
-
-
-def shingles(text: bytes | None, words: int) -> np.ndarray:
+def shingles(text: bytes | None, words: int, known: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of a text's runs of ``words`` words; a shorter text is one run."""
     split = (text or b"").lower().split()
-    if len(WORDS) > 400_000:
-        WORDS.clear()
-    hashes = np.fromiter(map(WORDS.__getitem__, split), np.uint64, len(split))
+    if len(known) > HELD_WORDS:
+        known.clear()
+    hashes = np.fromiter(map(known.__getitem__, split), np.uint64, len(split))
     run = np.zeros(max(len(split) - words + 1, min(len(split), 1)), np.uint64)
     for i in range(min(words, len(split))):
         run = mix64(run + np.uint64(i + 1)) + hashes[i:i + len(run)]
@@ -90,10 +89,11 @@ def described(docs: DataFrame, words: int) -> DataFrame:
     """(doc_id, n, set_id, bands, sketch) per row of (doc_id, text)."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 rows = batch.slice(start, 1000)
-                sets = [shingles(text, words) for text in rows["text"].to_pylist()]
+                sets = [shingles(text, words, known) for text in rows["text"].to_pylist()]
                 drawn = np.stack([samples(s) for s in sets])
                 keys = np.arange(BANDS, dtype=np.uint64)
                 for i in range(ROWS):
@@ -108,23 +108,44 @@ def described(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n long, set_id binary, bands array<long>, sketch binary")
 
 
-def _close_pairs(groups: DataFrame, differing: int, percent: int) -> DataFrame:
-    """Pairs of one of ``few`` with one of ``all`` from another component whose sketches are close; (a, b, bits)."""
+def _closest(groups: DataFrame, most: int, differing: int, percent: int) -> DataFrame:
+    """For each of ``few``, its ``most`` closest of ``many`` that come after those it tried and lie in another component; (a, bits, b)."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                a, b = row["few"], row["many"]
-                x, y = (np.frombuffer(b"".join(m["sketch"] for m in side), np.uint64).reshape(-1, SKETCH_BITS // 64) for side in (a, b))
-                (na, ca, ia), (nb, cb, ib) = ([np.array([m[k] for m in side]) for k in ("n", "component", "node")] for side in (a, b))
-                for i in range(len(a)):
-                    bits = np.bitwise_count(x[i] ^ y).sum(axis=1)
-                    near = (bits <= differing) & (cb != ca[i]) & (100 * np.minimum(na[i], nb) >= percent * np.maximum(na[i], nb))
-                    if near.any():
-                        yield pa.RecordBatch.from_pydict({
-                            "a": np.minimum(ia[i], ib[near]), "b": np.maximum(ia[i], ib[near]), "bits": bits[near].astype(np.int64)})
+                few, many = row["few"], row["many"]
+                x, y = (np.frombuffer(b"".join(m["sketch"] for m in side), np.uint64).reshape(-1, SKETCH_BITS // 64) for side in (few, many))
+                sizes, component, node = (np.array([m[k] for m in many]) for k in ("n", "component", "node"))
+                found = []
+                for member, sketch in zip(few, x):
+                    bits = np.bitwise_count(sketch ^ y).sum(axis=1).astype(np.int64)
+                    near = (bits <= differing) & (component != member["component"])
+                    near &= 100 * np.minimum(sizes, member["n"]) >= percent * np.maximum(sizes, member["n"])
+                    near &= (bits > member["tried_bits"]) | ((bits == member["tried_bits"]) & (node > member["tried_node"]))
+                    at = np.flatnonzero(near)
+                    at = at[np.lexsort((node[at], bits[at]))[:most]]
+                    found += [(member["node"], d, n) for d, n in zip(bits[at].tolist(), node[at].tolist())]
+                columns = zip(*found) if found else ((), (), ())
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "bits", "b"])
+
+    return groups.select("few", "many").mapInArrow(compare, "a long, bits long, b long")
+
+
+def _blocks(placed: DataFrame) -> DataFrame:
+    """Per block of a bucket: some members that are ``outside`` as ``few``, and some of all members as ``many``."""
+
+    def block(count: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(count))
 
-    return groups.select("few", "many").mapInArrow(compare, "a long, b long, bits long")
+    few = placed.where("outside").select(
+        "bucket", block("few_blocks").alias("i"), F.explode(F.sequence(F.lit(0), F.col("many_blocks") - 1)).alias("j"),
+        F.struct("node", "n", "component", "sketch", "tried_bits", "tried_node").alias("few"))
+    many = placed.select(
+        "bucket", F.explode(F.sequence(F.lit(0), F.col("few_blocks") - 1)).alias("i"), block("many_blocks").alias("j"),
+        F.struct("node", "n", "component", "sketch").alias("many"))
+    groups = few.unionByName(many, allowMissingColumns=True).groupBy("bucket", "i", "j").agg(F.collect_list("few").alias("few"), F.collect_list("many").alias("many"))
+    return groups.where("size(few) > 0 AND size(many) > 0")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -146,8 +167,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     needed = members.select(F.col("node").alias("doc_id")).distinct()
 
     @F.pandas_udf("binary")
-    def full_set(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shingles(t, words).tobytes())
+    def full_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = WordHashes()
+        for texts in batches:
+            yield texts.map(lambda t: shingles(t, words, known).tobytes())
 
     full = texts.join(needed, "doc_id", "left_semi").select(F.col("doc_id").alias("node"), full_set("text").alias("full"))
     full = staged(full.join(sets.select("node", "n"), "node").where(F.octet_length("full") == 8 * F.col("n")).dropDuplicates(["node"]).select("node", "full"), "full-sets")
@@ -182,41 +205,28 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     links = confirmed(pairs.groupBy("b").agg(F.min(F.struct("bits", "a")).getField("a").alias("a")))
     parts = components(links)
 
-    # Then all pairs of a bucket that still lie in different components: the members outside its largest
-    # component with all members, in blocks.
-    placed = members.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = staged(placed.select("bucket", "node", "component"), "placed")
-    split = placed.groupBy("bucket").agg(F.mode("component").alias("main"), F.count("*").alias("size"), F.min("component").alias("x"), F.max("component").alias("y"))
-    split = split.where("x != y").select("bucket", "main", "size")
-    placed = placed.join(split, "bucket")
-    outside = placed.where("component != main").groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("few_blocks"))
-    placed = placed.join(outside, "bucket").join(sketches, "node").withColumn("many_blocks", F.ceil(F.col("size") / BLOCK))
-    member = F.struct("node", "n", "component", "sketch")
-
-    def block(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(count))
-
-    few = placed.where("component != main").select("bucket", block("few_blocks").alias("i"), F.explode(F.sequence(F.lit(0), F.col("many_blocks") - 1)).alias("j"), member.alias("few"))
-    many = placed.select("bucket", F.explode(F.sequence(F.lit(0), F.col("few_blocks") - 1)).alias("i"), block("many_blocks").alias("j"), member.alias("many"))
-    both = few.withColumn("many", F.lit(None).cast(many.schema["many"].dataType)).unionByName(many.withColumn("few", F.lit(None).cast(few.schema["few"].dataType)))
-    groups = both.groupBy("bucket", "i", "j").agg(F.collect_list("few").alias("few"), F.collect_list("many").alias("many")).where("size(few) > 0 AND size(many) > 0")
-    left = staged(_close_pairs(groups, differing, percent).distinct(), "close-pairs")
-    # Of each pair of components the closest pairs are tried first; once they are joined the others are
-    # settled. What two rounds leave is tried in full.
-    for most in (1, 32, None):
-        if not left.take(1):
-            break
-        of = parts.select(F.col("node").alias("a"), F.col("component").alias("ca"))
-        left = left.join(of, "a", "left").join(of.select(F.col("a").alias("b"), F.col("ca").alias("cb")), "b", "left")
-        left = left.withColumns({"ca": F.coalesce("ca", "a"), "cb": F.coalesce("cb", "b")}).where("ca != cb")
-        left = staged(left, "open-pairs")
-        tried = left.select("a", "b")
-        if most:
-            place = F.row_number().over(Window.partitionBy(F.least("ca", "cb"), F.greatest("ca", "cb")).orderBy("bits", "a", "b"))
-            tried = left.withColumn("place", place).where(F.col("place") <= most).select("a", "b")
-        tried = staged(tried, "tried-pairs")
-        parts = components(confirmed(tried).union(parts.select("node", "component")))
-        left = staged(left.join(tried, ["a", "b"], "left_anti").select("a", "b", "bits"), "open-pairs")
+    # Then whatever still lies in different components within a bucket: the members outside the bucket's largest
+    # component are compared with all its members. Each tries its closest ones of other components; refused ones are
+    # behind it then, and the next round goes on from there. Components only grow, so who finds none is done.
+    split = members.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = split.groupBy("bucket").agg(F.mode("component").alias("main"), F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    placed = members.join(split.select("bucket", "main"), "bucket").join(parts, "node", "left")
+    placed = staged(placed.select("bucket", "node", (F.coalesce("component", "node") != F.col("main")).alias("outside")), "split-buckets")
+    trying = staged(placed.where("outside").select("node", F.lit(-1).cast("long").alias("tried_bits"), F.lit(-1).cast("long").alias("tried_node")).distinct(), "trying")
+    most = 1
+    while trying.take(1):
+        now = placed.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node")).join(trying, "node", "left")
+        now = staged(now.withColumn("outside", F.col("outside") & F.col("tried_bits").isNotNull()), "placed")
+        open_ = now.groupBy("bucket").agg(F.count("*").alias("size"), F.count_if("outside").alias("few"), F.min("component").alias("x"), F.max("component").alias("y"))
+        open_ = open_.where("x != y AND few > 0").select("bucket", F.ceil(F.col("few") / BLOCK).alias("few_blocks"), F.ceil(F.col("size") / BLOCK).alias("many_blocks"))
+        found = _closest(_blocks(now.join(open_, "bucket").join(sketches, "node")), most, differing, percent).distinct()
+        first = Window.partitionBy("a").orderBy("bits", "b")
+        tried = staged(found.withColumn("place", F.row_number().over(first)).where(F.col("place") <= most).select("a", "bits", "b"), "tried-pairs")
+        links = confirmed(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        parts = components(links.union(parts.select("node", "component")))
+        last = F.max(F.struct("bits", "b")).alias("last")
+        trying = staged(tried.groupBy(F.col("a").alias("node")).agg(last).select("node", F.col("last.bits").alias("tried_bits"), F.col("last.b").alias("tried_node")), "trying")
+        most *= 8
 
     nodes = sets.select("set_id", "node").join(parts, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     found = rows.select("doc_id", F.col("n").alias("n_shingles"), "set_id").join(nodes, "set_id", "left")
