@@ -8,9 +8,8 @@ enough are confirmed on their full shingle sets; only confirmed links count.
 
 Documents with equal sets are one node from the start. Within a band's bucket, each member is first
 compared with the smallest one only. What that leaves in different components is then compared member by
-member, in blocks of bounded size that spread a large bucket over tasks. Each member tries its closest partners
-in other components first and the next ones in later rounds, until it has joined them or none is left, so no link
-between different texts is lost and few pairs are ever written. The chance that two documents at the threshold share no band is below 1 in 100,000.
+member, in blocks of bounded size that spread a large bucket over tasks. No link between different texts is lost,
+but a block writes only links that join components, never all its pairs. The chance that two documents at the threshold share no band is below 1 in 100,000.
 
 A null or blank text has an empty set and is linked with nothing. Rows without a key are linked with
 nothing either. Repeated rows share their component.
@@ -24,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.common import mix64, staged
@@ -33,7 +32,8 @@ from martlet.llm.components import components
 BANDS, ROWS = 32, 5
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
-BLOCK = 1000
+BLOCK = 1000  # members of a bucket, or together so many shingles, that a task compares with as many others
+BLOCK_SHINGLES = 400_000
 HELD_WORDS = 300_000  # whose hashes a task remembers
 SLACK = 0.2  # how far below the threshold a sketch's estimate may lie: over six standard errors
 
@@ -108,44 +108,96 @@ def described(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n long, set_id binary, bands array<long>, sketch binary")
 
 
-def _closest(groups: DataFrame, most: int, differing: int, percent: int) -> DataFrame:
-    """For each of ``few``, its ``most`` closest of ``many`` that come after those it tried and lie in another component; (a, bits, b)."""
+class Members:
+    """Columns of some members of a bucket as arrays."""
+
+    def __init__(self, members: pa.StructArray):
+        self.node, self.n, self.component = (members.field(c).to_numpy() for c in ("node", "n", "component"))
+        self.sketch = np.frombuffer(b"".join(members.field("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
+        self.bands = members.field("bands").flatten().to_numpy().reshape(-1, BANDS)
+
+
+    def near(self, other: Members, i: int, differing: int, percent: int, bucket: int) -> np.ndarray:
+        """Places of the other members whose sketches are close to that of member ``i`` and that lie in another component.
+
+        Of the buckets that two documents share, only the first counts.
+        """
+        bits = np.bitwise_count(self.sketch[i] ^ other.sketch).sum(axis=1)
+        close = (bits <= differing) & (other.component != self.component[i])
+        close &= 100 * np.minimum(other.n, self.n[i]) >= percent * np.maximum(other.n, self.n[i])
+        at = np.flatnonzero(close)
+        return at[self.bands[i][(self.bands[i] == other.bands[at]).argmax(axis=1)] == bucket]
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                few, many = row["few"], row["many"]
-                x, y = (np.frombuffer(b"".join(m["sketch"] for m in side), np.uint64).reshape(-1, SKETCH_BITS // 64) for side in (few, many))
-                sizes, component, node = (np.array([m[k] for m in many]) for k in ("n", "component", "node"))
-                found = []
-                for member, sketch in zip(few, x):
-                    bits = np.bitwise_count(sketch ^ y).sum(axis=1).astype(np.int64)
-                    near = (bits <= differing) & (component != member["component"])
-                    near &= 100 * np.minimum(sizes, member["n"]) >= percent * np.maximum(sizes, member["n"])
-                    near &= (bits > member["tried_bits"]) | ((bits == member["tried_bits"]) & (node > member["tried_node"]))
-                    at = np.flatnonzero(near)
-                    at = at[np.lexsort((node[at], bits[at]))[:most]]
-                    found += [(member["node"], d, n) for d, n in zip(bits[at].tolist(), node[at].tolist())]
-                columns = zip(*found) if found else ((), (), ())
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "bits", "b"])
-
-    return groups.select("few", "many").mapInArrow(compare, "a long, bits long, b long")
-
-
-def _blocks(placed: DataFrame) -> DataFrame:
-    """Per block of a bucket: some members that are ``outside`` as ``few``, and some of all members as ``many``."""
+
+def _blocks(placed: DataFrame, weight: Column, most: int) -> DataFrame:
+    """(bucket, few, many): in each block some members that are ``outside``, and some of all, of about ``most`` weight each."""
+
+    def count(of: Column) -> Column:
+        return F.ceil(F.coalesce(F.sum(of), F.lit(0)) / most)
 
     def block(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(count))
 
-    few = placed.where("outside").select(
-        "bucket", block("few_blocks").alias("i"), F.explode(F.sequence(F.lit(0), F.col("many_blocks") - 1)).alias("j"),
-        F.struct("node", "n", "component", "sketch", "tried_bits", "tried_node").alias("few"))
-    many = placed.select(
-        "bucket", F.explode(F.sequence(F.lit(0), F.col("few_blocks") - 1)).alias("i"), block("many_blocks").alias("j"),
-        F.struct("node", "n", "component", "sketch").alias("many"))
+    sized = placed.groupBy("bucket").agg(count(F.when(F.col("outside"), weight)).alias("few_blocks"), count(weight).alias("many_blocks"))
+    placed = placed.join(sized.where("few_blocks > 0"), "bucket")
+    member = F.struct(*(c for c in placed.columns if c not in ("bucket", "outside", "few_blocks", "many_blocks")))
+    few = placed.where("outside").select("bucket", block("few_blocks").alias("i"), F.explode(F.sequence(F.lit(0), F.col("many_blocks") - 1)).alias("j"), member.alias("few"))
+    many = placed.select("bucket", F.explode(F.sequence(F.lit(0), F.col("few_blocks") - 1)).alias("i"), block("many_blocks").alias("j"), member.alias("many"))
     groups = few.unionByName(many, allowMissingColumns=True).groupBy("bucket", "i", "j").agg(F.collect_list("few").alias("few"), F.collect_list("many").alias("many"))
-    return groups.where("size(few) > 0 AND size(many) > 0")
+    return groups.where("size(few) > 0 AND size(many) > 0").select("bucket", "few", "many")
+
+
+def _with_candidates(groups: DataFrame, differing: int, percent: int) -> DataFrame:
+    """(bucket, node) of the members that are near one of another component by their sketches."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bucket, few, many in zip(batch["bucket"].to_pylist(), batch["few"], batch["many"]):
+                x, y = Members(few.values), Members(many.values)
+                nodes = [np.append(y.node[at], x.node[i]) for i in range(len(x.node)) if len(at := x.near(y, i, differing, percent, bucket))]
+                if nodes:
+                    nodes = np.unique(np.concatenate(nodes))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(nodes), bucket)), pa.array(nodes)], ["bucket", "node"])
+
+    return groups.mapInArrow(compare, "bucket long, node long").distinct()
+
+
+def _joining_links(groups: DataFrame, differing: int, percent: int) -> DataFrame:
+    """Links (a, b), confirmed on full sets, that join the components of each block as far as any links do.
+
+    Pairs that are refused, or lie in components joined by then, are not written.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bucket, few, many in zip(batch["bucket"].to_pylist(), batch["few"], batch["many"]):
+                x, y = Members(few.values), Members(many.values)
+                sets, own = ([np.frombuffer(f, np.uint64) for f in side.values.field("full").to_pylist()] for side in (many, few))
+                joined: dict[int, int] = {}
+                links = []
+
+                def root(component: int) -> int:
+                    while component in joined:
+                        component = joined[component]
+                    return component
+
+                for i in range(len(own)):
+                    at = x.near(y, i, differing, percent, bucket)
+                    at = at[[root(c) != root(x.component[i]) for c in y.component[at].tolist()]] if len(at) else at
+                    if not len(at):
+                        continue
+                    hashes = np.concatenate([sets[j] for j in at])
+                    place = np.minimum(np.searchsorted(own[i], hashes), len(own[i]) - 1)
+                    shared = np.bincount(np.repeat(np.arange(len(at)), y.n[at]), own[i][place] == hashes, len(at))
+                    for j in at[100 * shared >= percent * (y.n[at] + x.n[i] - shared)].tolist():
+                        one, other = root(x.component[i]), root(y.component[j])
+                        if one != other:
+                            joined[one] = other
+                            links.append((x.node[i], y.node[j]))
+                if links:
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, np.array(links).T)], ["a", "b"])
+
+    return groups.mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -206,27 +258,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     parts = components(links)
 
     # Then whatever still lies in different components within a bucket: the members outside the bucket's largest
-    # component are compared with all its members. Each tries its closest ones of other components; refused ones are
-    # behind it then, and the next round goes on from there. Components only grow, so who finds none is done.
-    split = members.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = split.groupBy("bucket").agg(F.mode("component").alias("main"), F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    placed = members.join(split.select("bucket", "main"), "bucket").join(parts, "node", "left")
-    placed = staged(placed.select("bucket", "node", (F.coalesce("component", "node") != F.col("main")).alias("outside")), "split-buckets")
-    trying = staged(placed.where("outside").select("node", F.lit(-1).cast("long").alias("tried_bits"), F.lit(-1).cast("long").alias("tried_node")).distinct(), "trying")
-    most = 1
-    while trying.take(1):
-        now = placed.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node")).join(trying, "node", "left")
-        now = staged(now.withColumn("outside", F.col("outside") & F.col("tried_bits").isNotNull()), "placed")
-        open_ = now.groupBy("bucket").agg(F.count("*").alias("size"), F.count_if("outside").alias("few"), F.min("component").alias("x"), F.max("component").alias("y"))
-        open_ = open_.where("x != y AND few > 0").select("bucket", F.ceil(F.col("few") / BLOCK).alias("few_blocks"), F.ceil(F.col("size") / BLOCK).alias("many_blocks"))
-        found = _closest(_blocks(now.join(open_, "bucket").join(sketches, "node")), most, differing, percent).distinct()
-        first = Window.partitionBy("a").orderBy("bits", "b")
-        tried = staged(found.withColumn("place", F.row_number().over(first)).where(F.col("place") <= most).select("a", "bits", "b"), "tried-pairs")
-        links = confirmed(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        parts = components(links.union(parts.select("node", "component")))
-        last = F.max(F.struct("bits", "b")).alias("last")
-        trying = staged(tried.groupBy(F.col("a").alias("node")).agg(last).select("node", F.col("last.bits").alias("tried_bits"), F.col("last.b").alias("tried_node")), "trying")
-        most *= 8
+    # component are compared with all its members, first by sketches, then those with candidates on full sets.
+    placed = members.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = placed.groupBy("bucket").agg(F.mode("component").alias("main"), F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    placed = placed.join(split.select("bucket", "main"), "bucket").withColumn("outside", F.col("component") != F.col("main"))
+    placed = placed.select("bucket", "node", "component", "outside").join(sets.select("node", "n", "sketch", "bands"), "node")
+    placed = staged(placed, "split-buckets", compression="zstd")
+    near = staged(_with_candidates(_blocks(placed, F.lit(1), BLOCK), differing, percent), "near-members")
+    near = placed.join(near, ["bucket", "node"]).join(full, "node")
+    more = staged(_joining_links(_blocks(near, F.col("n"), BLOCK_SHINGLES), differing, percent), "joining-links")
+    parts = components(more.union(parts.select("node", "component")))
 
     nodes = sets.select("set_id", "node").join(parts, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     found = rows.select("doc_id", F.col("n").alias("n_shingles"), "set_id").join(nodes, "set_id", "left")

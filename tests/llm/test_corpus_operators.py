@@ -123,7 +123,10 @@ def test_mix_passes_over_a_document_that_does_not_fit(spark):
     assert len(missed) == 40 and max(missed.values()) <= 0.02, (max(missed.values()), sum(missed.values()) / 40)
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
+@pytest.mark.parametrize(("block", "shingles"), [(1000, 400_000), (5, 300)])
+def test_near_duplicates_match_all_pairs(docs, rows, monkeypatch, block, shingles):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", shingles)
     got = {(r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, words=3, percent=85).collect()}
     sets = {}
     for key, text, *_ in rows:
