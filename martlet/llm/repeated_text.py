@@ -29,7 +29,7 @@ from martlet.llm.suffixes import suffix_array
 
 GRAM = 32
 CHUNK_BYTES = 1 << 20
-MOST_COMPARED = 20_000
+MOST_COMPARED = 3_000  # surroundings that fit a task's memory together with their suffix array
 
 
 def surroundings(texts: Sequence[bytes], length: int) -> dict[str, np.ndarray]:
@@ -161,7 +161,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, most_compared: int = MOST
         for batch in batches:
             for start, part in _chunks(batch["text"].to_pylist()):
                 rows = batch.slice(start, len(part)).select(["rest", "row", "marks"]).to_pylist()
-                found = surroundings(part, length) if any(r["marks"] for r in rows) else {"text": np.zeros(0, np.int64)}
+                found = surroundings([text if row["marks"] else b"" for text, row in zip(part, rows)], length)
                 bounds = np.searchsorted(found["text"], np.arange(len(part) + 1))
                 out = []
                 for i, row in enumerate(rows):
