@@ -29,7 +29,7 @@ from martlet.llm.suffixes import suffix_array
 
 GRAM = 32
 CHUNK_BYTES = 1 << 20
-MOST_COMPARED = 3_000  # surroundings that fit a task's memory together with their suffix array
+MOST_COMPARED = 20_000  # surroundings that a task puts through one suffix array
 
 
 def surroundings(texts: Sequence[bytes], length: int) -> dict[str, np.ndarray]:
