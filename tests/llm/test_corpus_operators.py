@@ -18,6 +18,7 @@ from martlet.llm import domain_scores, languages, mixing, near_duplicates, neigh
 from martlet.llm.common import word_tokenizer
 from martlet.llm.components import components
 from martlet.llm.suffixes import suffix_array
+from martlet.llm.words import WordEncoder
 from martlet.plans.workspace import run_folder
 
 DOCS = "doc_id long, text string, source string, row string"
@@ -78,6 +79,20 @@ def test_token_store_round_trip(spark, docs, rows):
     assert token_store.read_documents(spark, path, [30, 9001, 31]) == {30: [*encoded(by_key[30]), 2], 9001: [2]}
 
 
+def test_words_have_the_ids_that_whole_texts_have():
+    rng = random.Random(1)
+    # Made-up strings of special tokens in any case, marks, digits, combining and non-Latin characters.
+    parts = ["a", "B", "É", "İ", "Σ", "1", "'s", "don't", ",", "!!", "%%%", "<|", "|>", "<|endoftext|>", "<|ENDOFTEXT|>", "€", "\u0301", "한", "中", " ", "\t", "\xa0", "\x00", "ǅ", "😀", "ﬁ"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(5000)]
+    from tokenizers import Tokenizer
+
+    whole, encoder = Tokenizer.from_file(word_tokenizer()), WordEncoder(word_tokenizer(), max_words=500)
+    for start in range(0, len(texts), 100):
+        some = texts[start:start + 100]
+        assert [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode([t.encode() for t in some])] == [
+            whole.encode(t, add_special_tokens=False).ids for t in some]
+
+
 def test_packing_keeps_every_id_once(docs, rows):
     pieces = packing.pack(docs, word_tokenizer(), end_id=1, capacity=128, open_windows=4, merged_at_once=2).collect()
     texts, places = {}, {}
