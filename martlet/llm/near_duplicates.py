@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.common import mix64, staged
+from martlet.llm.common import mix64, staged, tidy
 from martlet.llm.components import components
 
 BANDS, ROWS = 32, 5
@@ -105,7 +105,7 @@ def described(docs: DataFrame, words: int) -> DataFrame:
                     "sketch": pa.array([s.tobytes() for s in odd_sketches(drawn)], pa.binary()),
                 })
 
-    return docs.mapInArrow(describe, "doc_id long, n long, set_id binary, bands array<long>, sketch binary")
+    return docs.mapInArrow(tidy(describe), "doc_id long, n long, set_id binary, bands array<long>, sketch binary")
 
 
 class Members:
@@ -159,7 +159,7 @@ def _with_candidates(groups: DataFrame, differing: int, percent: int) -> DataFra
                     nodes = np.unique(np.concatenate(nodes))
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(nodes), bucket)), pa.array(nodes)], ["bucket", "node"])
 
-    return groups.mapInArrow(compare, "bucket long, node long").distinct()
+    return groups.mapInArrow(tidy(compare), "bucket long, node long").distinct()
 
 
 def _joining_links(groups: DataFrame, differing: int, percent: int) -> DataFrame:
@@ -197,7 +197,7 @@ def _joining_links(groups: DataFrame, differing: int, percent: int) -> DataFrame
                 if links:
                     yield pa.RecordBatch.from_arrays([*map(pa.array, np.array(links).T)], ["a", "b"])
 
-    return groups.mapInArrow(compare, "a long, b long")
+    return groups.mapInArrow(tidy(compare), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from martlet.llm.common import staged
+from martlet.llm.common import staged, tidy
 from martlet.llm.words import ID_TYPE, WordEncoder
 
 OPEN_WINDOWS = 64
@@ -157,7 +157,7 @@ def pack(
         return merged
 
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text"))
-    level, done = staged(texts.mapInArrow(packed, schema), "packed", compression="zstd"), []
+    level, done = staged(texts.mapInArrow(tidy(packed), schema), "packed", compression="zstd"), []
     for depth in range(1, 100):
         done.append(level.where("NOT is_open"))
         left = level.where("is_open")

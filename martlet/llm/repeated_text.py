@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.common import mix64, staged
+from martlet.llm.common import mix64, return_memory, staged, tidy
 from martlet.llm.suffixes import suffix_array
 
 GRAM = 32
@@ -143,7 +143,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, most_compared: int = MOST
                 runs = surroundings(part, length)
                 yield pa.RecordBatch.from_pydict({"anchor": runs["anchor"], "body": runs["body"], "row": rows[start + runs["text"]], "at": runs["at"].astype(np.int32)})
 
-    runs = staged(texts.mapInArrow(describe, "anchor long, body long, row long, at int"), "anchors", compression="zstd")
+    runs = staged(texts.mapInArrow(tidy(describe), "anchor long, body long, row long, at int"), "anchors", compression="zstd")
     bodies = runs.groupBy("anchor", "body").agg(F.count("*").alias("times"), F.min(F.struct("row", "at")).alias("one"))
     kinds = bodies.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("times").alias("all")).where("all > 1")
     bodies = staged(bodies.join(kinds, "anchor").select("anchor", "body", "times", "one", "kinds"), "repeated-anchors", compression="zstd")
@@ -178,7 +178,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, most_compared: int = MOST
                     out.append({"rest": row["rest"], "row": row["row"], "text": part[i], "ranges": ranges, "parts": parts})
                 yield pa.RecordBatch.from_pylist(out, schema=arrow)
 
-    marked = staged(texts.join(marks, "row", "left").select("rest", "row", "text", "marks").mapInArrow(cut, schema), "marked-texts", compression="zstd")
+    marked = staged(texts.join(marks, "row", "left").select("rest", "row", "text", "marks").mapInArrow(tidy(cut), schema), "marked-texts", compression="zstd")
     parts = marked.where("size(parts) > 0").select("row", F.explode("parts").alias("part")).select("row", "part.*").dropDuplicates(["row", "first"])
 
     found = "row long, first int, last int"
@@ -193,7 +193,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, most_compared: int = MOST
 
     member = F.struct("row", "first", "at", "settled", "body")
     groups = parts.where(F.col("kinds") <= most_compared).groupBy("anchor").agg(F.collect_list(member).alias("members"))
-    compared = groups.select("members").mapInArrow(compare, found)
+    compared = groups.select("members").mapInArrow(tidy(compare), found)
 
     @F.pandas_udf("array<binary>")
     def windows(bodies: pd.Series) -> pd.Series:
@@ -231,6 +231,8 @@ def kept_texts(marked: DataFrame, length: int = 200) -> DataFrame:
         def kept(text: bytes, spans: np.ndarray) -> str:
             return np.frombuffer(text, np.uint8)[~covered(len(text), spans, length)].tobytes().decode(errors="ignore") if len(spans) else text.decode()
 
-        return pd.Series([kept(t, s) for t, s in zip(texts, ranges)], dtype=object)
+        out = pd.Series([kept(t, s) for t, s in zip(texts, ranges)], dtype=object)
+        return_memory()
+        return out
 
     return marked.select("rest.*", keep("text", "ranges").alias("text"))
