@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martlet.functions import exprs as X
 from martlet.operators import analyses, blocks, exceptions, facts, quality, reports
 from martlet.plans import mart as M
-from martlet.plans import refresh
+from martlet.plans import publish, refresh
 from martlet.plans import sql_text as S
 from martlet.plans import staging
 from martlet.plans import views
@@ -510,6 +510,20 @@ def bought_together(spark, sf_dir):
     return analyses.bought_together(_src(spark, sf_dir))
 
 
+def product_profit(spark, sf_dir):
+    m = _built_mart(spark, sf_dir, "product_profit")
+    return analyses.product_profit(m.table("sales_order"), m.table("sales_order_line"), m.table("product"))
+
+
+def offer_terms_audit(spark, sf_dir):
+    return analyses.offer_terms_audit(_src(spark, sf_dir))
+
+
+def flat_sales_table(spark, sf_dir):
+    """Build the mart and publish it as one flat table."""
+    return publish.publish_flat_sales(_built_mart(spark, sf_dir, "flat_sales_table"), _src(spark, sf_dir))
+
+
 # ---------------------------------------------------------------- streaming
 
 def streaming_line_ingest(spark, sf_dir):
