@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from martlet.llm.common import staged, tidy
-from martlet.llm.words import ID_TYPE, WordEncoder
+from martlet.llm.words import HELD_WORDS, ID_TYPE, WordEncoder
 
 OPEN_WINDOWS = 64
 LEAST_CUT = 16
@@ -117,11 +117,13 @@ def _rows(windows: list[tuple[int, bool, list[Piece]]], part: int) -> dict[str,
 def pack(
     docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, open_windows: int = OPEN_WINDOWS,
     least_cut: int = LEAST_CUT, merged_at_once: int = MERGED_AT_ONCE, key: str = "doc_id", text: str = "text",
+    held_words: int = HELD_WORDS,
 ) -> DataFrame:
     """Sequences of at most ``capacity`` ids, one row per piece of a document.
 
     Columns: doc_id, start (the document's ids before the piece), length, doc_tokens, sequence_id,
     offset in the sequence, and the piece's ids as little-endian 16-bit integers.
+    ``held_words`` bounds the words a worker remembers: fewer take less memory and more time, and change no result.
     """
     schema = docs.sparkSession.createDataFrame([], PIECES).schema
     arrow = to_arrow_schema(schema)
@@ -129,7 +131,7 @@ def pack(
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, made = TaskContext.get().partitionId(), 0
-        encoder, windows = WordEncoder.of(tokenizer), OpenWindows(capacity, open_windows, least_cut)
+        encoder, windows = WordEncoder.of(tokenizer, held_words), OpenWindows(capacity, open_windows, least_cut)
         for batch in batches:
             for begin in range(0, len(batch), 1000):
                 piece = batch.slice(begin, 1000)

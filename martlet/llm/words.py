@@ -21,6 +21,7 @@ ID_TYPE = np.dtype("<u2")
 SEPARATOR = b"<|endoftext|>"
 SPECIAL = b"<|"  # begins the special tokens, which are written in lower case and are not split
 MARKS = string.punctuation.encode()
+HELD_WORDS = 1_000_000  # remembered by a worker, some 200 bytes each
 WORD_END = "</w>"
 FIRST_OTHER = "\u0530"  # letters below it, of European alphabets, are letters in every version of Unicode
 
@@ -40,9 +41,9 @@ class WordEncoder:
     the time taken and never the ids.
     """
 
-    _loaded: dict[str, WordEncoder] = {}
+    _loaded: dict[tuple[str, int], WordEncoder] = {}
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = HELD_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
@@ -59,11 +60,11 @@ class WordEncoder:
         self.ids: dict[bytes, bytes] = {}
 
     @classmethod
-    def of(cls, path: str) -> WordEncoder:
+    def of(cls, path: str, max_words: int = HELD_WORDS) -> WordEncoder:
         """The encoder of this worker process for one tokenizer file."""
-        if path not in cls._loaded:
-            cls._loaded[path] = cls(path)
-        return cls._loaded[path]
+        if (path, max_words) not in cls._loaded:
+            cls._loaded[path, max_words] = cls(path, max_words)
+        return cls._loaded[path, max_words]
 
     def _keep(self, words: Sequence[bytes], ids: np.ndarray, ends: np.ndarray, skipped: int) -> None:
         """Remember the ids of words given together; each ends at its place in ``ends``, ``skipped`` ids before the next."""
