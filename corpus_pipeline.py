@@ -45,7 +45,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents into sequences of at most 2,048 token ids."""
-    return packing.pack(docs, word_tokenizer(), end_id=1)
+    # Workers still hold some memory of the stages before, so they remember fewer words than when packing alone.
+    return packing.pack(docs, word_tokenizer(), end_id=1, held_words=400_000)
 
 
 STAGES = [
