@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import types as T
 
 from martlet.plans import jobs
+from martlet.plans import mart as M
 from martlet.sources import tables
 from martlet.sources.tables import SOURCE_SCHEMAS, read_sources, table_path
 
@@ -30,8 +31,8 @@ def folder(spark, tmp_path_factory):
     lines = [{"sales_order_id": o, "sales_order_detail_id": 2 * o + k} for o in range(300) for k in (0, 0, 1)]
     _write(spark, folder, "sales_order_detail", lines)
     _write(spark, folder, "sales_order_header", [{"sales_order_id": o} for o in range(299)])
-    for name in ("product", "special_offer"):
-        _write(spark, folder, name, [{}])
+    for name in SOURCE_SCHEMAS.keys() - {"sales_order_detail", "sales_order_header"}:
+        _write(spark, folder, name, [{"state_province_code": "AA"}])
     return folder
 
 
@@ -59,3 +60,9 @@ def test_lines_in_many_parts_count_once(spark, folder, large):
 def test_no_task_takes_more_than_its_part(spark, folder, large, name):
     got = getattr(jobs, name)(spark, folder)
     assert got.rdd.getNumPartitions() >= read_sources(spark, folder).line_partitions
+
+
+def test_mart_is_built_in_parts(spark, folder, large, tmp_path):
+    src, mart = read_sources(spark, folder), M.Mart(spark, str(tmp_path / "mart"))
+    built = {r.table_name: r.rows_written for r in M.build_sales_mart(src, mart.root, jobs.LOADED_AT).collect()}
+    assert (built["sales_order"], built["sales_order_line"]) == (299, 598)
