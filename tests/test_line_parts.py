@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import types as T
 
-from martlet.plans import jobs
+from martlet.plans import jobs, publish
 from martlet.plans import mart as M
 from martlet.sources import tables
 from martlet.sources.tables import SOURCE_SCHEMAS, read_sources, table_path
@@ -62,7 +62,11 @@ def test_no_task_takes_more_than_its_part(spark, folder, large, name):
     assert got.rdd.getNumPartitions() >= read_sources(spark, folder).line_partitions
 
 
-def test_mart_is_built_in_parts(spark, folder, large, tmp_path):
+def test_mart_and_flat_table_are_made_in_parts(spark, folder, large, tmp_path):
     src, mart = read_sources(spark, folder), M.Mart(spark, str(tmp_path / "mart"))
     built = {r.table_name: r.rows_written for r in M.build_sales_mart(src, mart.root, jobs.LOADED_AT).collect()}
     assert (built["sales_order"], built["sales_order_line"]) == (299, 598)
+    flat = publish.flat_sales(mart, src)
+    assert f", {src.line_partitions}), REPARTITION_BY_NUM" in flat._jdf.queryExecution().executedPlan().toString()
+    assert {(r.tax_share, r.freight_share, r["count"]) for r in flat.groupBy("tax_share", "freight_share").count().collect()} == {
+        (Decimal("0.0500"), Decimal("0.0500"), 598)}
