@@ -15,7 +15,8 @@ from martlet.sources.tables import SOURCE_SCHEMAS, read_sources, table_path
 
 VALUES = {T.LongType: 1, T.IntegerType: 1, T.ShortType: 1, T.BooleanType: True, T.StringType: "A",
           T.DecimalType: Decimal("0.1"), T.TimestampNTZType: datetime.datetime(2024, 1, 1)}
-QUERIES = ("orphan_lines", "line_key_violations", "load_order_lines", "dominant_product", "order_rollup", "line_facts")
+QUERIES = (
+    "orphan_lines", "line_key_violations", "load_order_lines", "dominant_product", "order_rollup", "line_facts", "offer_terms_audit")
 
 
 def _write(spark, folder, name, rows):
